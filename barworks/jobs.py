@@ -14,10 +14,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators import calendar_ops, evaluation, features, history, loads, marts, quality
+from barworks.functions import calendar as cal
+from barworks.operators import (
+    calendar_ops,
+    evaluation,
+    features,
+    forest,
+    history,
+    loads,
+    marts,
+    quality,
+)
 from barworks.plans import refresh
 from barworks.sources import feeds
 from barworks.sources.sinks import replace_table, table_root
+from barworks.schemas import MODEL_FEATURES
+from barworks.session import cut_lineage
 from barworks.sources.tables import read_table
 
 DEFAULT_DAYS = features.DEFAULT_DAYS
@@ -355,3 +367,124 @@ def refresh_after_upsert(spark, base_dir, clock_us: int | None = None) -> DataFr
     previous_daily = marts.daily_metrics(raw)
     changed = history.changed_symbols(raw, current)
     return history.refresh_daily_after_upsert(previous_daily, merged, changed)
+
+
+# ---------------------------------------------------------------- forests
+
+
+def _split(spark, base_dir, as_of, days, seed) -> DataFrame:
+    return evaluation.with_split(prepare_features(spark, base_dir, as_of, days), seed)
+
+
+def train_symbol_forests(
+    spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES
+) -> DataFrame:
+    """One random forest per symbol on the training split; label close."""
+    split = _split(spark, base_dir, as_of, days, seed)
+    return forest.train_symbol_forests(split, "close", n_trees, seed)
+
+
+def _holdout_and_models(spark, base_dir, as_of, days, seed, n_trees):
+    split = _split(spark, base_dir, as_of, days, seed)
+    models = cut_lineage(forest.train_symbol_forests(split, "close", n_trees, seed))
+    keep = ["symbol", "date", "close"] + MODEL_FEATURES
+    scored = forest.score_with_forests(models, split.where("is_test"), keep)
+    holdout = scored.select(
+        "symbol",
+        "date",
+        F.col("close").alias("actual"),
+        "predicted",
+        (F.col("predicted") - F.col("close")).alias("error"),
+        *MODEL_FEATURES,
+    )
+    return holdout, models
+
+
+def forest_holdout(
+    spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES
+) -> DataFrame:
+    """Each symbol's test rows scored by its forest: actual, predicted, error, features."""
+    return _holdout_and_models(spark, base_dir, as_of, days, seed, n_trees)[0]
+
+
+def forest_error_metrics(
+    spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES
+) -> DataFrame:
+    """Holdout metrics of the forests, lowest RMSE first."""
+    holdout = forest_holdout(spark, base_dir, as_of, days, seed, n_trees)
+    return evaluation.error_metrics(holdout).orderBy(
+        F.col("rmse").asc_nulls_last(), F.col("symbol")
+    )
+
+
+def forest_forecast(
+    spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES
+) -> DataFrame:
+    """Each forest scores its symbol's latest complete feature row, dated the next trading day."""
+    split = _split(spark, base_dir, as_of, days, seed)
+    models = cut_lineage(forest.train_symbol_forests(split, "close", n_trees, seed))
+    latest = features.latest_features(prepare_features(spark, base_dir, as_of, days))
+    scored = forest.score_with_forests(models, latest, ["symbol", "date", "close"])
+    deltas = evaluation.forecast_deltas(scored, F.col("predicted"))
+    return deltas.select(
+        "symbol",
+        "last_date",
+        cal.next_trading_day(F.col("last_date")).alias("next_date"),
+        "predicted_close",
+        "last_close",
+        "predicted_change",
+        "predicted_pct",
+    )
+
+
+def price_predictions(
+    spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED,
+    n_trees=forest.DEFAULT_TREES, table: str = "mkt_ml.price_predictions", root: str | None = None,
+) -> DataFrame:
+    """Replace the predictions table with the forest forecast under its declared names."""
+    forecast = forest_forecast(spark, base_dir, as_of, days, seed, n_trees)
+    out = forecast.select(
+        "symbol",
+        F.col("next_date").alias("prediction_date"),
+        "predicted_close",
+        F.col("last_close").alias("current_close"),
+        "predicted_change",
+        F.col("predicted_pct").alias("predicted_change_pct"),
+    )
+    return spark.read.parquet(replace_table(out, table, root))
+
+
+def model_metrics(
+    spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED,
+    n_trees=forest.DEFAULT_TREES, table: str = "mkt_ml.model_metrics", root: str | None = None,
+) -> DataFrame:
+    """Replace the model-metrics table with each forest's MSE and R squared."""
+    raw = _raw(spark, base_dir)
+    as_of = _as_of(raw, as_of)
+    metrics = forest_error_metrics(spark, base_dir, as_of, days, seed, n_trees)
+    out = metrics.select(
+        "symbol",
+        "mse",
+        "r2",
+        F.lit("random_forest").alias("model_type"),
+        features.date_lit(as_of).alias("training_date"),
+    )
+    return spark.read.parquet(replace_table(out, table, root))
+
+
+def forest_horizon_one(
+    spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES
+) -> DataFrame:
+    """Leak-free forests: learn the next bar's close, test on each symbol's latest 20%."""
+    rows = forest.chronological_split(horizon_one_features(spark, base_dir, as_of, days))
+    models = cut_lineage(forest.train_symbol_forests(rows, "next_close", n_trees, seed))
+    scored = forest.score_with_forests(
+        models, rows.where("is_test"), ["symbol", "date", "next_close"]
+    )
+    return scored.select(
+        "symbol",
+        "date",
+        F.col("next_close").alias("actual"),
+        "predicted",
+        (F.col("predicted") - F.col("next_close")).alias("error"),
+    )
