@@ -31,6 +31,7 @@ from barworks.sources.sinks import replace_table, table_root
 from barworks.schemas import MODEL_FEATURES
 from barworks.session import cut_lineage
 from barworks.sources.tables import read_table
+from barworks.streaming import feed_stream
 
 DEFAULT_DAYS = features.DEFAULT_DAYS
 DEFAULT_SEED = evaluation.DEFAULT_SEED
@@ -488,3 +489,57 @@ def forest_horizon_one(
         "predicted",
         (F.col("predicted") - F.col("next_close")).alias("error"),
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _upsert_folders(spark, base_dir, out_dir):
+    if out_dir:
+        return feed_stream.StreamFolders(out_dir)
+    return feed_stream.default_folders(spark, "feed_upsert", base_dir)
+
+
+def _run_upsert(spark, base_dir, out_dir) -> feed_stream.StreamFolders:
+    folders = _upsert_folders(spark, base_dir, out_dir)
+    feed_stream.run_upsert_stream(
+        spark,
+        base_dir,
+        read_table(spark, base_dir, "deliveries"),
+        read_table(spark, base_dir, "symbols"),
+        folders,
+        file_pattern="feed_bars.parquet",
+    )
+    return folders
+
+
+def feed_stream_upsert(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Stream landed feed rows into one current bar per symbol and trading day."""
+    return feed_stream.current_bars(spark, _run_upsert(spark, base_dir, out_dir))
+
+
+def stream_daily_metrics(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Daily metrics kept current by the upsert stream."""
+    return feed_stream.current_daily(spark, _run_upsert(spark, base_dir, out_dir))
+
+
+def stream_weekly_summary(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Weekly summaries kept current by the upsert stream."""
+    return feed_stream.current_weekly(spark, _run_upsert(spark, base_dir, out_dir))
+
+
+def stream_load_monitor(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Per-run row and validation counts kept current as feed rows stream in."""
+    folders = (
+        feed_stream.StreamFolders(out_dir)
+        if out_dir
+        else feed_stream.default_folders(spark, "feed_monitor", base_dir)
+    )
+    feed_stream.run_monitor_stream(
+        spark,
+        base_dir,
+        read_table(spark, base_dir, "deliveries"),
+        folders,
+        file_pattern="feed_bars.parquet",
+    )
+    return feed_stream.current_monitor(spark, folders)
