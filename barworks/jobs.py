@@ -543,3 +543,20 @@ def stream_load_monitor(spark, base_dir, out_dir: str | None = None) -> DataFram
         file_pattern="feed_bars.parquet",
     )
     return feed_stream.current_monitor(spark, folders)
+
+
+def replay_runs(spark, base_dir, out_dir: str | None = None, runs_per_chunk: int = 50) -> DataFrame:
+    """Replay every run in start order per target; each target's final raw table.
+
+    Progress is kept under ``out_dir`` (default: a folder per source in the
+    shared checkpoint area), so a stopped replay resumes with the next run.
+    """
+    import hashlib
+
+    from barworks.plans import replay
+    from barworks.session import checkpoint_dir
+
+    if out_dir is None:
+        tag = hashlib.md5(base_dir.encode("utf-8")).hexdigest()[:12]
+        out_dir = f"{checkpoint_dir(spark)}/replay-{tag}"
+    return replay.replay_runs(_sources(spark, base_dir), out_dir, runs_per_chunk)

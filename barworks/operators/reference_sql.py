@@ -43,6 +43,7 @@ ORACLE_FILES = {
     "history_loss_on_replace": "history_loss_on_replace.sql",
     "delivery_corrections": "delivery_corrections.sql",
     "feed_to_raw_schema": "feed_to_raw_schema.sql",
+    "replay_runs": "replay_runs.sql",
 }
 
 

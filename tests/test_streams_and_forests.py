@@ -116,3 +116,25 @@ def test_ingest_replaces_and_keeps_table_on_empty_load(spark, base, scratch):
     assert spark.table("t_raw.bars").count() == second.table.count()
     assert first.report.first()["rows_loaded"] == first.table.count()
     assert empty.count() > 0
+
+
+def test_replay_resumes_after_stop(spark, base, scratch):
+    from barworks.plans import replay
+
+    s = jobs._sources(spark, base)
+    out = f"{scratch}/replay"
+    ordered = [r["run_id"] for r in s.load_runs.orderBy("started_at", "run_id").collect()]
+    # Simulate a stop after the first chunk: replay only the first runs, then all.
+    first_runs = refresh_sources_subset(s, ordered[:3])
+    replay.replay_runs(first_runs, out, runs_per_chunk=2)
+    resumed = replay.replay_runs(s, out, runs_per_chunk=4)
+    fresh = replay.replay_runs(s, f"{scratch}/replay-fresh", runs_per_chunk=100)
+    assert_same_rows(resumed, _as_result(fresh))
+    finished = spark.read.parquet(f"{out}/_progress").select("run_id")
+    assert finished.count() == finished.distinct().count() == len(ordered)
+
+
+def refresh_sources_subset(s, run_ids):
+    from barworks.plans.refresh import Sources
+
+    return Sources(s.load_runs.where(F.col("run_id").isin(run_ids)), s.deliveries, s.feed, s.symbols)
