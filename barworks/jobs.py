@@ -10,6 +10,7 @@ time, so a job re-run on the same tables gives the same answer.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from barworks.session import cut_lineage
 from barworks.sources.tables import read_table
 from barworks.streaming import feed_stream
 
+LOG = logging.getLogger("barworks.jobs")
 DEFAULT_DAYS = features.DEFAULT_DAYS
 DEFAULT_SEED = evaluation.DEFAULT_SEED
 
@@ -114,8 +116,17 @@ def bar_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Key-check report; pass it to ``quality.enforce_key_checks`` to fail on a NULL key."""
-    return quality.not_null_checks(_raw(spark, base_dir))
+    """The six key checks on layers built from the raw table.
+
+    The six-row report is logged first; the job then fails with
+    :class:`quality.KeyCheckError` when any count is above zero.
+    """
+    report = quality.not_null_checks(_raw(spark, base_dir))
+    rows = report.collect()
+    for r in rows:
+        LOG.info("key check %s.%s failures=%d", r["model"], r["column_name"], r["failures"])
+    published = spark.createDataFrame(rows, report.schema)
+    return quality.enforce_key_checks(published)
 
 
 def rows_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
