@@ -373,12 +373,24 @@ def delivery_corrections(spark, base_dir) -> DataFrame:
     return history.delivery_corrections(_versions(spark, base_dir))
 
 
-def refresh_after_upsert(spark, base_dir, clock_us: int | None = None) -> DataFrame:
-    """Daily metrics after the merge, rebuilt only for symbols whose bars changed."""
+def refresh_after_upsert(
+    spark, base_dir, clock_us: int | None = None, daily_path: str | None = None
+) -> DataFrame:
+    """Daily metrics after the merge, rebuilt only for symbols whose bars changed.
+
+    The stored daily table (bucketed by symbol under ``daily_path``) is built
+    from the raw table when absent; the refresh then rewrites only the buckets
+    of symbols the merge changed and returns the whole table.
+    """
+    import hashlib
+
     raw, current, merged = _merged(spark, base_dir, clock_us)
-    previous_daily = marts.daily_metrics(raw)
+    if daily_path is None:
+        tag = hashlib.md5(base_dir.encode("utf-8")).hexdigest()[:12]
+        daily_path = f"{table_root(spark, 'mkt_marts.daily_metrics_bucketed')}/{tag}"
+        history.publish_daily_refresh(spark, daily_path, raw, raw.limit(0).select("symbol"))
     changed = history.changed_symbols(raw, current)
-    return history.refresh_daily_after_upsert(previous_daily, merged, changed)
+    return history.publish_daily_refresh(spark, daily_path, merged, changed)
 
 
 # ---------------------------------------------------------------- forests

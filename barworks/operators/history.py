@@ -9,12 +9,14 @@ run collapses before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.expressions import nan_to_null
 from barworks.operators.marts import daily_metrics, weekly_summary
-from barworks.schemas import RAW_COLUMNS, STAGING_COLUMNS
+from barworks.schemas import DAILY_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS
+from barworks.session import cut_lineage
 from barworks.sources.feeds import bounded_broadcast, conform_feed, utc_date
 
 BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -125,3 +127,50 @@ def refresh_weekly_after_upsert(
         changed,
         lambda d: weekly_summary(d, ordered=False),
     )
+
+
+DAILY_BUCKETS = 64
+
+
+def symbol_bucket(buckets: int = DAILY_BUCKETS):
+    """Stable bucket of a symbol; the stored daily table is partitioned by it."""
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
+
+
+def publish_daily_refresh(
+    spark, path: str, merged: DataFrame, changed: DataFrame, buckets: int = DAILY_BUCKETS
+) -> DataFrame:
+    """Rewrite only the buckets of the stored daily table that hold changed symbols.
+
+    The first call (no table at ``path``) builds the table in full.  Later calls
+    rebuild the changed symbols' series, keep the unchanged symbols of the same
+    buckets, and overwrite just those bucket partitions (dynamic overwrite).
+    Returns the whole stored table.
+    """
+    def write(df: DataFrame) -> None:
+        (
+            df.withColumn("bucket", symbol_bucket(buckets))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(path)
+        )
+
+    try:
+        previous = spark.read.parquet(path)
+    except AnalysisException:
+        write(daily_metrics(merged))
+        return spark.read.parquet(path).drop("bucket")
+    changed_b = bounded_broadcast(changed.withColumn("bucket", symbol_bucket(buckets)))
+    touched = changed_b.select("bucket").distinct()
+    kept = (
+        previous.join(F.broadcast(touched), "bucket", "left_semi")
+        .join(changed_b.select("symbol"), "symbol", "left_anti")
+        .drop("bucket")
+    )
+    rebuilt = daily_metrics(merged.join(changed_b.select("symbol"), "symbol", "left_semi"))
+    staged = kept.select(*DAILY_COLUMNS).unionByName(rebuilt.select(*DAILY_COLUMNS))
+    # Materialize in the shared checkpoint folder before overwriting the
+    # partitions the kept rows were read from.
+    write(cut_lineage(staged))
+    return spark.read.parquet(path).drop("bucket")

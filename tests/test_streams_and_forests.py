@@ -138,3 +138,17 @@ def refresh_sources_subset(s, run_ids):
     from barworks.plans.refresh import Sources
 
     return Sources(s.load_runs.where(F.col("run_id").isin(run_ids)), s.deliveries, s.feed, s.symbols)
+
+
+def test_refresh_after_upsert_equals_full_recompute(spark, base, scratch):
+    path = f"{scratch}/daily-bucketed"
+    got = jobs.refresh_after_upsert(spark, base, daily_path=path)
+    raw, current, merged = jobs._merged(spark, base, None)
+    # No stored table yet: the first call built it in full from the merged bars.
+    assert_same_rows(got, _as_result(marts.daily_metrics(merged).select(*got.columns)))
+    # Start from the raw-based table, then refresh only the changed symbols.
+    path2 = f"{scratch}/daily-bucketed-2"
+    history.publish_daily_refresh(spark, path2, raw, raw.limit(0).select("symbol"))
+    changed = history.changed_symbols(raw, current)
+    refreshed = history.publish_daily_refresh(spark, path2, merged, changed)
+    assert_same_rows(refreshed, _as_result(marts.daily_metrics(merged).select(*refreshed.columns)))
