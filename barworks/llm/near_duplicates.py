@@ -38,8 +38,9 @@ SIGNATURE_VALUES = CHUNKS * CHUNK_VALUES
 #: Pairs at similarity 0.75 differ in 10 values of 40 on average; more than 23 has a chance of one in a million.
 FAR_VALUES = 23
 #: Long one-bit signatures rule out pairs before their sets are compared: at similarity 0.75 an eighth of the bits differ.
-SKETCH_BITS = 512
-FAR_BITS = SKETCH_BITS // 8 + 36
+SKETCH_BITS = 2048
+#: Five standard deviations above the mean, a chance of one in a million.
+FAR_BITS = int(SKETCH_BITS / 8 + 5 * (SKETCH_BITS * 7 / 64) ** 0.5)
 BLOCK_MEMBERS = 512
 
 

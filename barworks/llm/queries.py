@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barworks.llm.near_duplicates import near_duplicates
+from barworks.llm.repeated_passages import remove_repeated_passages
 from barworks.llm.storage import read_corpus
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, with the one to keep of each."""
     return near_duplicates(read_corpus(spark, base_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed."""
+    kept = remove_repeated_passages(read_corpus(spark, base_dir, "documents"))
+    return kept.drop("kept_text")

@@ -132,18 +132,28 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
-def windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of ``width`` words that lies within one document.
-
-    Returns the hashes and the word at which each run starts.
-    """
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash every run of ``width`` words, also across documents."""
     count = len(hashes) - width + 1
     if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     factors = _random_words(width, width)
     total = hashes[:count] * factors[0]
     for step in range(1, width):
         total += hashes[step : step + count] * factors[step]
-    room = np.repeat(bounds[1:], np.diff(bounds))[:count] - np.arange(count)
-    whole = np.flatnonzero(room >= width)
-    return mix(total[whole]), whole
+    return mix(total)
+
+
+def whole_runs(bounds: np.ndarray, width: int) -> np.ndarray:
+    """The words at which a run of ``width`` words starts that lies within one document."""
+    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1])
+    return np.flatnonzero(room >= width)
+
+
+def windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every run of ``width`` words that lies within one document.
+
+    Returns the hashes and the word at which each run starts.
+    """
+    at = whole_runs(bounds, width)
+    return run_hashes(hashes, width)[at], at
