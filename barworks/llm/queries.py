@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barworks.llm.near_duplicates import near_duplicates
+from barworks.llm.quality_rules import apply_quality_rules
 from barworks.llm.repeated_passages import remove_repeated_passages
+from barworks.llm.rule_ensemble import score_quality
 from barworks.llm.storage import read_corpus
 
 
@@ -18,3 +20,13 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document once passages of earlier documents are removed."""
     kept = remove_repeated_passages(read_corpus(spark, base_dir, "documents"))
     return kept.drop("kept_text")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The learned quality score of every document."""
+    return score_quality(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "labels"))
+
+
+def documents_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Form statistics of every document and whether the quality rules keep it."""
+    return apply_quality_rules(read_corpus(spark, base_dir, "documents"))

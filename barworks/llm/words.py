@@ -77,14 +77,19 @@ class Words:
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; ``fold_case`` treats A-Z as a-z."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        up, down = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        terms = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[self.data]
-        terms *= up[: len(self.data)]
-        np.cumsum(terms, out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        return span_hashes(self.data, self.starts, self.ends, fold_case)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    terms = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
+    terms *= up[: len(data)]
+    np.cumsum(terms, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def split_words(data: np.ndarray, edges: np.ndarray) -> Words:
