@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barworks.llm.byte_pairs import round_trips
 from barworks.llm.near_duplicates import near_duplicates
+from barworks.llm.packing import pack_documents
 from barworks.llm.quality_rules import apply_quality_rules
 from barworks.llm.repeated_passages import remove_repeated_passages
 from barworks.llm.rule_ensemble import score_quality
@@ -30,3 +34,19 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Form statistics of every document and whether the quality rules keep it."""
     return apply_quality_rules(read_corpus(spark, base_dir, "documents"))
+
+
+def vocabulary(name: str, folder: str | None = None) -> str:
+    """The definition of a tokenizer; ``folder`` defaults to the variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_round_trips(spark: SparkSession, base_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return round_trips(read_corpus(spark, base_dir, "documents"), vocabulary(tokenizer))
+
+
+def training_sequences(spark: SparkSession, base_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """The place of every document in training sequences of 4096 tokens."""
+    return pack_documents(read_corpus(spark, base_dir, "documents"), vocabulary(tokenizer))
