@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barworks.llm.byte_pairs import round_trips
 from barworks.llm.near_duplicates import near_duplicates
 from barworks.llm.packing import pack_documents
+from barworks.llm.personal_data import find_personal_data
 from barworks.llm.quality_rules import apply_quality_rules
 from barworks.llm.repeated_passages import remove_repeated_passages
 from barworks.llm.rule_ensemble import score_quality
+from barworks.llm.secrets import find_secrets, span_digests
 from barworks.llm.storage import read_corpus
 
 
@@ -50,3 +52,14 @@ def token_round_trips(spark: SparkSession, base_dir: str, tokenizer: str = "byte
 def training_sequences(spark: SparkSession, base_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     """The place of every document in training sequences of 4096 tokens."""
     return pack_documents(read_corpus(spark, base_dir, "documents"), vocabulary(tokenizer))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The secrets in every document, as counts, a digest and spans."""
+    return span_digests(find_secrets(read_corpus(spark, base_dir, "documents")), ("assign", "access", "hex"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The personal data in every document, as counts, a digest and spans."""
+    found = find_personal_data(read_corpus(spark, base_dir, "documents"))
+    return span_digests(found, ("email", "ip", "card", "phone"))

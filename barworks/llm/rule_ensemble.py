@@ -25,7 +25,7 @@ from barworks.llm.words import Words, slices, split_words
 FEATURES = (
     "words", "word_length", "symbols", "capitals", "digits", "stops", "exclamations",
     "distinct", "stuttering", "repeated_lines", "repeated_words",
-)
+)
 
 
 def _features(words: Words) -> list[np.ndarray]:
