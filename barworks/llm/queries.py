@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barworks.llm.byte_pairs import round_trips
+from barworks.llm.language_model import score_texts
 from barworks.llm.near_duplicates import near_duplicates
+from barworks.llm.neighbours import nearest_neighbours
 from barworks.llm.packing import pack_documents
 from barworks.llm.personal_data import find_personal_data
 from barworks.llm.quality_rules import apply_quality_rules
@@ -63,3 +66,14 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """The personal data in every document, as counts, a digest and spans."""
     found = find_personal_data(read_corpus(spark, base_dir, "documents"))
     return span_digests(found, ("email", "ip", "card", "phone"))
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth embedding."""
+    return nearest_neighbours(read_corpus(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log probability of every document under a language model of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(read_corpus(spark, base_dir, "documents"), held_out)

@@ -161,7 +161,8 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     stay[span["first"] : span["stop"]] = False
                 kept = [words[at] for at in np.flatnonzero(stay).tolist()]
             left = b" ".join(kept)
-            values = len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest(), left.decode()
+            remains = text.as_py() if len(kept) == len(words) else left.decode()
+            values = len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest(), remains
             for column, value in zip(out, values):
                 column.append(value)
         columns = [batch.column("doc_id"), pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2]), pa.array(out[3], pa.string())]
@@ -174,8 +175,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     ``docs`` needs ``doc_id`` (long, unique) and ``text``; other columns are
     ignored.  Passages are looked up in the texts as given, not in what is left
     of them.  Returns one row per document: ``doc_id``, ``n_words``,
-    ``n_removed``, ``kept_sha256`` and ``kept_text`` (the kept words joined by
-    one space).  NULL and empty texts have no words; repeats within one
+    ``n_removed``, ``kept_sha256`` (of the kept words joined by one space) and
+    ``kept_text`` (those words, or the text as it was if it kept them all).  NULL and empty texts have no words; repeats within one
     document stay; rows without a ``doc_id`` take no part.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
