@@ -24,6 +24,8 @@ from barworks.llm.merges import PairMerger
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+LOOSE_SPACE = regex.compile(r" (?:\s|$)")
+
 
 class PieceCache:
     """Remembers the encoded form of recent pieces of text, ``2 * limit`` at most.
@@ -32,7 +34,7 @@ class PieceCache:
     stay and the rest is encoded again when needed.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 200_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 500_000) -> None:
         self._encode, self._limit = encode, limit
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -77,6 +79,7 @@ class ByteEncoder:
         self._forms = {step["type"] for step in normalizer.get("normalizers", [normalizer]) if step}
         splits = [step["pattern"]["Regex"] for step in parts["pre_tokenizer"].get("pretokenizers", []) if "pattern" in step]
         self._pieces = regex.compile(splits[0]) if splits else PIECES
+        self._drops_blanks = not self._pieces.findall(" \t\n")
         columns = ([vocabulary[pair[side]] for pair in merges] for side in (0, 1))
         self._merger = PairMerger(*(np.array(column, np.int64) for column in columns), np.array([vocabulary["".join(pair)] for pair in merges]))
         self._special = {token["content"]: token["id"] for token in parts["added_tokens"]}
@@ -90,24 +93,40 @@ class ByteEncoder:
             self._content[number] = bytes(to_byte[symbol] for symbol in whole) + (b" " if whole != token else b"")
         for token, number in self._special.items():
             self._content[number] = token.encode()
-        self._cache = PieceCache(self._encode_pieces)
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        words = []
-        for piece in pieces:
-            content = np.frombuffer(piece.encode(), np.uint8)
-            word = self._inner[content]
-            word[-1] = self._last[content[-1]]
-            words.append(word)
-        return [symbols.astype(np.int32).tobytes() for symbols in self._merger.merge(words)]
+        self._cache = PieceCache(self._encode_keys)
+
+    def _encode_keys(self, keys: list[str]) -> list[bytes]:
+        """Token ids for what ``_split`` returns."""
+        pieces = [self._pieces.findall(key[:-1] if key.endswith(" ") else " " + key) for key in keys]
+        contents = [piece.encode() for own in pieces for piece in own]
+        edges = np.concatenate([[0], np.cumsum([len(content) for content in contents])]).astype(np.int64)
+        content = np.frombuffer(b"".join(contents), np.uint8)
+        symbols = self._inner[content]
+        symbols[edges[1:] - 1] = self._last[content[edges[1:] - 1]]
+        symbols, edges = self._merger.merge(symbols, edges)
+        of_keys = edges[np.concatenate([[0], np.cumsum([len(own) for own in pieces])]).astype(np.int64)]
+        ids, places = symbols.astype(np.int32).tobytes(), (of_keys * 4).tolist()
+        return [ids[first:end] for first, end in zip(places, places[1:])]
 
     def _split(self, text: str) -> list[str]:
+        """Cut a text into parts that are encoded independently.
+
+        A space always begins a new piece if a character other than a blank
+        follows.  A part stands for itself with a space before it; one that ends
+        with a space stands for what comes before that space.
+        """
         if "NFC" in self._forms and not text.isascii():
             text = unicodedata.normalize("NFC", text)
         if "Lowercase" in self._forms:
             # Letter by letter: without the special form of sigma at the end of a word.
             text = text.replace("\u03a3", "\u03c3").lower()
-        return self._pieces.findall(text)
+        if self._drops_blanks:
+            return text.split(" ")
+        if LOOSE_SPACE.search(text):
+            return [piece + " " for piece in self._pieces.findall(text)]
+        parts = text.split(" ")
+        parts[0] += " "
+        return parts
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""

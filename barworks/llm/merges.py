@@ -29,35 +29,42 @@ class PairMerger:
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where((self._keys[at] == keys) & (right >= 0), self._ranks[at] * width + place, _NONE)
 
-    def merge(self, words: list[np.ndarray]) -> list[np.ndarray]:
-        """Merge the symbols of each word as far as possible."""
-        out: list[np.ndarray] = list(words)
-        if not len(self._keys):
-            return out
-        sizes = np.array([len(word) for word in words])
+    def merge(self, symbols: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the symbols of each word as far as possible.
+
+        Words lie end to end in ``symbols``; ``edges`` has the start of each (and
+        the end), before and after.
+        """
+        sizes = np.diff(edges)
+        left = np.ones(len(symbols), bool)
+        out = symbols.astype(np.int64)
         widths = 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
-        for width in np.unique(widths[sizes > 1]):
+        for width in np.unique(widths[sizes > 1]) if len(self._keys) else ():
             rows = np.flatnonzero((widths == width) & (sizes > 1))
             step = max(1, (1 << 18) // int(width))
             for first in range(0, len(rows), step):
                 part = rows[first : first + step]
-                for row, symbols in zip(part, self._merge_rows([words[row] for row in part], int(width))):
-                    out[row] = symbols
-        return out
+                inside = np.arange(width + 1) < sizes[part, None]
+                places = (edges[part, None] + np.arange(width + 1))[inside]
+                merged = self._merge_rows(out[places], inside, int(width))[inside]
+                out[places] = merged
+                left[places] = merged >= 0
+        return out[left], np.concatenate([[0], np.cumsum(left)])[edges]
 
-    def _merge_rows(self, words: list[np.ndarray], width: int) -> list[np.ndarray]:
-        sizes = np.array([len(word) for word in words])
-        symbols = np.full((len(words), width + 1), -1, np.int64)
-        symbols[np.arange(width + 1) < sizes[:, None]] = np.concatenate(words)
-        after = np.tile(np.arange(1, width + 2), (len(words), 1))
-        before = np.tile(np.arange(-1, width), (len(words), 1))
-        tree = np.full((len(words), 2 * width), _NONE)
+    def _merge_rows(self, values: np.ndarray, inside: np.ndarray, width: int) -> np.ndarray:
+        """Words as rows; a symbol that was merged into the one before it becomes negative."""
+        words = len(inside)
+        symbols = np.full((words, width + 1), -1, np.int64)
+        symbols[inside] = values
+        after = np.tile(np.arange(1, width + 2), (words, 1))
+        before = np.tile(np.arange(-1, width), (words, 1))
+        tree = np.full((words, 2 * width), _NONE)
         tree[:, width:] = self._leaves(symbols[:, :-1], symbols[:, 1:], np.arange(width), width)
         level = width
         while level > 1:
             tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
             level //= 2
-        rows = np.arange(len(words))
+        rows = np.arange(words)
         while True:
             rows = rows[tree[rows, 1] < _NONE]
             if not len(rows):
@@ -78,7 +85,7 @@ class PairMerger:
             rows_before, previous = rows[some], previous[some]
             leaves = self._leaves(symbols[rows_before, previous], merged[some], previous, width)
             self._update(tree, rows_before, previous, leaves, width)
-        return [row[row >= 0] for row in symbols]
+        return symbols
 
     @staticmethod
     def _update(tree: np.ndarray, rows: np.ndarray, place: np.ndarray, leaves: np.ndarray, width: int) -> None:

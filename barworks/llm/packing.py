@@ -109,7 +109,7 @@ def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple, int]]:
     return [entry for entries in open_by_room.values() for entry in entries]
 
 
-def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 60) -> list[tuple[tuple, int]]:
+def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 30) -> list[tuple[tuple, int]]:
     """Patterns, as pairs of length and number, and how many sequences follow each.
 
     ``counts[n]`` is the number of pieces of length ``n``, up to ``capacity``.
