@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from barworks.llm.storage import keep
 from barworks.llm.words import Words, _FOLDED_VALUES, mix, slices, split_words
 
-OWN_CLASSES, ENDINGS = 24, 40
+OWN_CLASSES, ENDINGS = 16, 24
 CLASSES = OWN_CLASSES + ENDINGS
 FEATURE_ROWS = 1 << 14
 FREQUENT_WORDS = 1 << 18
@@ -92,7 +92,6 @@ def _features(hashes: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np
         one * np.uint64(101) + two,
         one * np.uint64(101) + three,
         two * np.uint64(101) + three,
-        two,
     ]
     return np.stack([(mix(part * np.uint64(2 * at + 3) + np.uint64(at)) % np.uint64(FEATURE_ROWS)).astype(np.int32) for at, part in enumerate(parts)])
 
