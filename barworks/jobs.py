@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.functions import calendar as cal
+from barworks.functions.expressions import round_half_away
 from barworks.operators import (
     calendar_ops,
     evaluation,
@@ -52,8 +53,13 @@ def _sources(spark: SparkSession, base_dir: str) -> refresh.Sources:
     )
 
 
+def _content(table: DataFrame) -> tuple:
+    """Row count and a sum of row hashes, by which changed content is told from the same."""
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+
+
 def latest_bar_date(raw: DataFrame) -> dt.date | None:
-    """The latest non-NULL bar date (one aggregate; Parquet statistics keep it cheap)."""
+    """The latest non-NULL bar date (one aggregate over the date column)."""
     return raw.agg(F.max("date")).first()[0]
 
 
@@ -108,6 +114,22 @@ def top_weekly_movers(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
     return calendar_ops.top_weekly_movers(weekly, k)
 
 
+def rolling_volatility(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """Per bar, the standard deviation of the symbol's last ``n`` daily returns."""
+    return marts.rolling_volatility(daily_metrics(spark, base_dir), n)
+
+
+def benchmark_relative_return(
+    spark: SparkSession, base_dir: str, benchmark: str | None = None
+) -> DataFrame:
+    """Each symbol's weekly return minus that of the benchmark (default: the marked symbol)."""
+    if benchmark is None:
+        marked = read_table(spark, base_dir, "symbols").where("is_benchmark")
+        benchmark = marked.agg(F.min("symbol")).first()[0]
+    weekly = marts.weekly_from_bars(_raw(spark, base_dir), "sunday", ordered=False)
+    return marts.relative_return(weekly, benchmark)
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -124,7 +146,8 @@ def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     report = quality.not_null_checks(_raw(spark, base_dir))
     rows = report.collect()
     for r in rows:
-        LOG.info("key check %s.%s failures=%d", r["model"], r["column_name"], r["failures"])
+        level = logging.WARNING if r["failures"] else logging.INFO
+        LOG.log(level, "key check %s.%s failures=%d", r["model"], r["column_name"], r["failures"])
     published = spark.createDataFrame(rows, report.schema)
     return quality.enforce_key_checks(published)
 
@@ -333,6 +356,40 @@ def ingest_load_run(
     return refresh.ingest_load_run(s, run_id, clock_us, root=root).table
 
 
+def ingest_report(
+    spark, base_dir, run_id: int | None = None, clock_us: int | None = None, root: str | None = None
+) -> DataFrame:
+    """Load one run (default: the latest) as ``ingest_load_run`` does, and return its load report.
+
+    The report lists the requested symbols for which no delivery held a row.
+    """
+    s = _sources(spark, base_dir)
+    if run_id is None:
+        run_id = s.load_runs.orderBy(F.desc("started_at"), F.desc("run_id")).first()["run_id"]
+    loaded = refresh.ingest_load_run(s, run_id, clock_us, root=root)
+    requested = s.deliveries.where((F.col("run_id") == run_id) & F.col("symbol").isNotNull())
+    landed = s.feed.select("delivery_id").distinct().withColumn("landed", F.lit(True))
+    skipped = (
+        requested.join(landed, "delivery_id", "left")
+        .groupBy("symbol")
+        .agg(F.max(F.coalesce("landed", F.lit(False)) & (F.col("status") == "ok")).alias("loaded"))
+        .where("NOT loaded")
+        .agg(F.array_sort(F.collect_list("symbol")).alias("symbols_skipped"))
+    )
+    symbol_count = loaded.table.agg(F.count_distinct("symbol").alias("symbol_count"))
+    return loaded.report.crossJoin(symbol_count).crossJoin(skipped).select(
+        "run_id",
+        "load_time",
+        "rows_loaded",
+        "symbols_loaded",
+        "symbol_count",
+        round_half_away(F.try_divide("rows_loaded", "symbol_count"), 1).alias("mean_rows_per_symbol"),
+        "validation.*",
+        "symbols_skipped",
+        "target",
+    )
+
+
 def full_refresh(
     spark, base_dir, run_id: int | None = None, clock_us: int | None = None, root: str | None = None
 ) -> DataFrame:
@@ -386,7 +443,7 @@ def refresh_after_upsert(
 
     raw, current, merged = _merged(spark, base_dir, clock_us)
     if daily_path is None:
-        tag = hashlib.md5(base_dir.encode("utf-8")).hexdigest()[:12]
+        tag = hashlib.md5(f"{base_dir} {_content(raw)}".encode()).hexdigest()[:12]
         daily_path = f"{table_root(spark, 'mkt_marts.daily_metrics_bucketed')}/{tag}"
         history.publish_daily_refresh(spark, daily_path, raw, raw.limit(0).select("symbol"))
     changed = history.changed_symbols(raw, current)
@@ -424,6 +481,25 @@ def _holdout_and_models(spark, base_dir, as_of, days, seed, n_trees):
     return holdout, models
 
 
+def forest_training_report(
+    spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED
+) -> DataFrame:
+    """Which symbols have enough rows for a forest, and how many rows each has to learn from."""
+    as_of = _as_of(_raw(spark, base_dir), as_of)
+    listed = trailing_history(spark, base_dir, as_of, days).where("symbol IS NOT NULL")
+    rows = prepare_features(spark, base_dir, as_of, days)
+    usable = rows.dropna(subset=MODEL_FEATURES)
+    counts = rows.groupBy("symbol").agg(F.count("*").alias("feature_rows"))
+    usable_counts = usable.groupBy("symbol").agg(F.count("*").alias("usable_rows"))
+    split = evaluation.with_split(rows, seed).dropna(subset=MODEL_FEATURES).groupBy("symbol")
+    split = split.agg(F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if("is_test").alias("test_rows"))
+    report = listed.select("symbol").distinct()
+    for part in (counts, usable_counts, split):
+        report = report.join(part, "symbol", "left")
+    report = report.fillna(0)
+    return report.withColumn("trained", F.expr("usable_rows >= 2 AND train_rows >= 1"))
+
+
 def forest_holdout(
     spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES
 ) -> DataFrame:
@@ -525,13 +601,14 @@ def _upsert_folders(spark, base_dir, out_dir):
 
 def _run_upsert(spark, base_dir, out_dir) -> feed_stream.StreamFolders:
     folders = _upsert_folders(spark, base_dir, out_dir)
+    folder, pattern = feed_stream.table_files(spark, base_dir, "feed_bars")
     feed_stream.run_upsert_stream(
         spark,
-        base_dir,
+        folder,
         read_table(spark, base_dir, "deliveries"),
         read_table(spark, base_dir, "symbols"),
         folders,
-        file_pattern="feed_bars.parquet",
+        file_pattern=pattern,
     )
     return folders
 
@@ -558,28 +635,31 @@ def stream_load_monitor(spark, base_dir, out_dir: str | None = None) -> DataFram
         if out_dir
         else feed_stream.default_folders(spark, "feed_monitor", base_dir)
     )
+    folder, pattern = feed_stream.table_files(spark, base_dir, "feed_bars")
     feed_stream.run_monitor_stream(
         spark,
-        base_dir,
-        read_table(spark, base_dir, "deliveries"),
+        folder,
         folders,
-        file_pattern="feed_bars.parquet",
+        file_pattern=pattern,
     )
-    return feed_stream.current_monitor(spark, folders)
+    return feed_stream.current_monitor(spark, folders, read_table(spark, base_dir, "deliveries"))
 
 
 def replay_runs(spark, base_dir, out_dir: str | None = None, runs_per_chunk: int = 50) -> DataFrame:
     """Replay every run in start order per target; each target's final raw table.
 
-    Progress is kept under ``out_dir`` (default: a folder per source in the
-    shared checkpoint area), so a stopped replay resumes with the next run.
+    Progress is kept under ``out_dir`` (default: a folder in the shared
+    checkpoint area for just this content of the tables), so a stopped replay
+    resumes with the next run, and one after late deliveries starts over.
     """
     import hashlib
 
     from barworks.plans import replay
     from barworks.session import checkpoint_dir
 
+    s = _sources(spark, base_dir)
     if out_dir is None:
-        tag = hashlib.md5(base_dir.encode("utf-8")).hexdigest()[:12]
+        content = [_content(table) for table in (s.load_runs, s.deliveries, s.feed, s.symbols)]
+        tag = hashlib.md5(f"{base_dir} {content}".encode()).hexdigest()[:12]
         out_dir = f"{checkpoint_dir(spark)}/replay-{tag}"
-    return replay.replay_runs(_sources(spark, base_dir), out_dir, runs_per_chunk)
+    return replay.replay_runs(s, out_dir, runs_per_chunk)

@@ -159,13 +159,15 @@ def write_features_csv(features: DataFrame, path: str) -> DataFrame:
         .write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return (
         features.sparkSession.read.schema(features.select(*FEATURE_COLUMNS).schema)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -101,13 +101,10 @@ def weekly_summary(
         F.lit(" week_starting="),
         F.col("week_starting").cast("string"),
     )
-    weeks = weeks.withColumns(
-        {
-            "week_open": F.when(repeated, F.raise_error(message)).otherwise(
-                F.col("_first_open")
-            ),
-            "week_close": F.col("_last_close"),
-        }
+    # As a filter, the check also runs for readers that need few columns.
+    unique = F.when(repeated, F.raise_error(message).cast("boolean")).otherwise(True)
+    weeks = weeks.where(unique).withColumns(
+        {"week_open": F.col("_first_open"), "week_close": F.col("_last_close")}
     )
     weeks = weeks.withColumn(
         "weekly_return",
@@ -128,12 +125,44 @@ def weekly_from_bars(
     return weekly_summary(daily_metrics(bars), first_day, ordered)
 
 
+def rolling_volatility(daily: DataFrame, n: int = 20) -> DataFrame:
+    """Per bar, the sample standard deviation of daily returns over the last ``n`` bars.
+
+    A missing return takes a place in the window but is not counted.
+    """
+    recent = Window.partitionBy("symbol").orderBy("date").rowsBetween(1 - n, 0)
+    returns = F.count("daily_return").over(recent)
+    return daily.where("symbol IS NOT NULL AND date IS NOT NULL").select(
+        "symbol",
+        "date",
+        "daily_return",
+        returns.alias("returns"),
+        F.when(returns >= 2, F.stddev_samp("daily_return").over(recent)).alias("volatility"),
+    )
+
+
+def relative_return(weekly: DataFrame, benchmark: str | None) -> DataFrame:
+    """Weekly returns beside the benchmark's return of the same week, in percentage points."""
+    index = weekly.where(F.col("symbol") == F.lit(benchmark)).select(
+        "week_starting", F.col("weekly_return").alias("benchmark_return")
+    )
+    return weekly.join(index, "week_starting", "left").select(
+        "week_starting",
+        "symbol",
+        "weekly_return",
+        "benchmark_return",
+        round_half_away(F.col("weekly_return") - F.col("benchmark_return")).alias("relative_return"),
+    )
+
+
 __all__ = [
     "DAILY_COLUMNS",
     "series_window",
     "daily_metrics",
     "day_direction",
     "staging_bars",
+    "relative_return",
+    "rolling_volatility",
     "weekly_from_bars",
     "weekly_summary",
 ]

@@ -14,11 +14,7 @@ from importlib import resources
 ORACLE_FILES = {
     "staging_bars": "staging_bars.sql",
     "daily_metrics": "daily_metrics.sql",
-    "weekly_summary": "weekly_summary.sql",
-    "weekly_summary_monday": "weekly_summary_monday.sql",
-    "top_weekly_movers": "top_weekly_movers.sql",
     "bar_quality_counts": "bar_quality_counts.sql",
-    "not_null_checks": "not_null_checks.sql",
     "rows_per_symbol": "rows_per_symbol.sql",
     "distinct_symbols": "distinct_symbols.sql",
     "table_profile": "table_profile.sql",

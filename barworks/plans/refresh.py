@@ -107,6 +107,8 @@ def ingest_load_run(
     clock = F.timestamp_micros(F.lit(clock_value))
     bars = stamp(conform_feed(_run_feed(sources, run_id), sources.symbols), clock)
     spark = bars.sparkSession
+    if bars.isEmpty():
+        raise EmptyLoadError(f"run {run_id} retrieved no rows; {target} left unchanged")
 
     seen = Observation("load")
     observed = bars.observe(
@@ -118,8 +120,6 @@ def ingest_load_run(
     folder = new_version_folder(spark, target, root)
     observed.write.mode("overwrite").parquet(folder)
     metrics = seen.get
-    if not metrics.get("rows_loaded"):
-        raise EmptyLoadError(f"run {run_id} retrieved no rows; {target} left unchanged")
     point_table(spark, target, folder)
 
     report = spark.createDataFrame(

@@ -69,6 +69,16 @@ def default_folders(spark: SparkSession, name: str, source: str) -> StreamFolder
     return StreamFolders(f"{checkpoint_dir(spark)}/streams/{name}-{tag}")
 
 
+def table_files(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str]:
+    """The folder and file pattern to watch for ``table``, be it one file or a folder of files."""
+    name = f"{table}.parquet"
+    path = f"{base_dir.rstrip('/')}/{name}"
+    row = spark.read.parquet(path).select(F.input_file_name()).first()
+    if row is None or row[0].endswith(f"/{name}"):
+        return base_dir, name
+    return path, "*.parquet"
+
+
 def read_feed_stream(
     spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files: int | None = None
 ) -> DataFrame:
@@ -83,13 +93,14 @@ def conformed_stream(feed: DataFrame, deliveries: DataFrame, symbols: DataFrame)
     """Stream rows with their exchange-local date and their delivery's landing time.
 
     Static dimensions join the stream; they are broadcast after a size check.
+    Rows whose delivery record has not arrived are kept and count as oldest.
     """
     spark = feed.sparkSession
     zones = bounded_broadcast(symbols.select("symbol", "tz").dropDuplicates(["symbol"]))
     landed = bounded_broadcast(
         deliveries.where(F.col("status") == "ok").select("delivery_id", "delivered_at")
     )
-    rows = feed.join(landed, "delivery_id").join(zones, "symbol", "left")
+    rows = feed.join(landed, "delivery_id", "left").join(zones, "symbol", "left")
     return rows.select(
         "delivery_id",
         "row_num",
@@ -179,17 +190,14 @@ def run_upsert_stream(
     query.awaitTermination()
 
 
-def monitor_stream(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Running per-run counts of distinct vendor rows and validation faults.
+def monitor_stream(feed: DataFrame) -> DataFrame:
+    """Running counts of each delivery's distinct vendor rows and validation faults.
 
     Re-landed copies are dropped by (delivery_id, row_num) in the state store,
     so a restart never counts a row twice.
     """
-    ok = bounded_broadcast(
-        deliveries.where(F.col("status") == "ok").select("delivery_id", "run_id")
-    )
-    rows = feed.dropDuplicates(["delivery_id", "row_num"]).join(ok, "delivery_id")
-    return rows.groupBy("run_id").agg(
+    rows = feed.dropDuplicates(["delivery_id", "row_num"])
+    return rows.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("rows"), *validation_counts(rows, date_col="bar_ts")
     )
 
@@ -197,13 +205,12 @@ def monitor_stream(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 def run_monitor_stream(
     spark: SparkSession,
     feed_path: str,
-    deliveries: DataFrame,
     folders: StreamFolders,
     file_pattern: str = "*.parquet",
     max_files: int | None = None,
 ) -> None:
     feed = read_feed_stream(spark, feed_path, file_pattern, max_files)
-    counts = monitor_stream(feed, deliveries)
+    counts = monitor_stream(feed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folders.monitor}/batch_id={batch_id}")
@@ -218,9 +225,12 @@ def run_monitor_stream(
     query.awaitTermination()
 
 
-def current_monitor(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    cols = ["run_id", "rows", "negative_prices", "inconsistent_hl", "missing_values"]
-    return _latest_per_key(spark.read.parquet(folders.monitor), ["run_id"], cols)
+def current_monitor(spark: SparkSession, folders: StreamFolders, deliveries: DataFrame) -> DataFrame:
+    """The counts of each run, by the delivery records known now."""
+    counts = ["rows", "negative_prices", "inconsistent_hl", "missing_values"]
+    latest = _latest_per_key(spark.read.parquet(folders.monitor), ["delivery_id"], ["delivery_id", *counts])
+    runs = deliveries.where(F.col("status") == "ok").select("delivery_id", "run_id")
+    return latest.join(runs, "delivery_id").groupBy("run_id").agg(*(F.sum(c).alias(c) for c in counts))
 
 
 __all__ = [
@@ -232,4 +242,5 @@ __all__ = [
     "default_folders",
     "run_monitor_stream",
     "run_upsert_stream",
+    "table_files",
 ]
