@@ -58,6 +58,8 @@ def _pattern(pick: np.ndarray, first: int, room: int) -> Counter:
 def _fractional_patterns(counts: np.ndarray, capacity: int, rounds: int) -> dict[tuple, float]:
     """Patterns and how often to use them, by multiplicative weights."""
     present = np.flatnonzero(counts)
+    if not len(present):
+        return {}
     values = np.where(counts > 0, np.arange(capacity + 1) / capacity, -1.0)
     use: dict[tuple, float] = {}
     covered = np.zeros(capacity + 1)
@@ -75,7 +77,7 @@ def _fractional_patterns(counts: np.ndarray, capacity: int, rounds: int) -> dict
         covered += gained
         share = covered[present] / counts[present]
         values[present] = present / capacity * np.exp(-0.05 * (share - share.mean()).clip(-5, 5))
-    fullest = max(1.0, float(np.median(covered[present] / counts[present])) if len(present) else 1.0)
+    fullest = max(1.0, float(np.median(covered[present] / counts[present])))
     return {pattern: amount / fullest for pattern, amount in use.items()}
 
 
