@@ -175,7 +175,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()
+    # The words above a frequency that no more than FREQUENT_WORDS words reach, found on a logarithmic scale.
+    level = F.floor(F.log2("count") * 8)
+    lowest, total = 1 << 20, 0
+    for step, number in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += number
+        if total > FREQUENT_WORDS:
+            break
+        lowest = step
+    frequent = counts.where(level >= lowest).toPandas().sort_values(["count", "word"], ascending=[False, True])
     totals = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
     words, times = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64)
     own = np.sort(words[:OWN_CLASSES])

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barworks.llm.storage import sample_by_key
+
 SUBSTRING_BITS = 8
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
@@ -99,7 +101,7 @@ def nearest_neighbours(
 
     ``vectors`` needs ``vec_id`` (long, unique) and ``embedding`` (numbers, of
     one length); other columns are ignored.  Rotation and radius are learned on
-    ``sample_rows`` vectors at most; every vector is indexed.  ``share`` is the
+    about ``sample_rows`` vectors; every vector is indexed.  ``share`` is the
     part of true neighbours that the radius is to hold.  Vectors that are null,
     zero or hold a null or non-finite component take no part.  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the distance on
@@ -107,7 +109,7 @@ def nearest_neighbours(
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("asks"))
     vectors = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toPandas()["embedding"]
+    sample = sample_by_key(vectors, "vec_id", sample_rows).select("vec_id", "embedding").toPandas().sort_values("vec_id")["embedding"]
     schema = "query_id long, vec_id long, score double"
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")

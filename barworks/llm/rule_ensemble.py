@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.llm import statistics as st
-from barworks.llm.storage import keep
+from barworks.llm.storage import keep, sample_by_key
 from barworks.llm.words import Words, slices, split_words
 
 #: Shares of words, letters or lines, so that a long text is judged like a short one.
@@ -167,14 +167,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sa
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``quality`` (rows with NULL or another value than 0 and 1 are ignored).  The
-    model learns from ``sample_rows`` labelled documents at most, chosen by a
+    model learns from about ``sample_rows`` labelled documents, chosen by a
     hash of their ids, none of them held out; texts alone decide a score.
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted``.
     """
     features = keep(text_features(docs))
     marks = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality IN (0, 1)")
-    known = features.where(~held_out()).join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    rows = known.select(*FEATURES, "quality").toPandas().to_numpy(float).reshape(-1, len(FEATURES) + 1)
+    known = sample_by_key(features.where(~held_out()).join(marks, "doc_id"), "doc_id", sample_rows)
+    rows = known.select("doc_id", *FEATURES, "quality").toPandas().sort_values(["doc_id", "quality"]).to_numpy(float)[:, 1:]
     model = fit_rules(rows[:, :-1], rows[:, -1])
     scored = features.select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

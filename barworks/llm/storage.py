@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barworks.session import cut_lineage
 
@@ -14,3 +15,9 @@ def read_corpus(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 def keep(df: DataFrame) -> DataFrame:
     """Store ``df`` in the cluster's shared checkpoint folder and read it from there."""
     return cut_lineage(df)
+
+
+def sample_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer, chosen by a hash of the unique column ``key``."""
+    total = df.count()
+    return df if total <= rows else df.where(F.pmod(F.xxhash64(key), F.lit(total)) < rows)
