@@ -61,13 +61,19 @@ def _rows(column: pa.Array, kind: type, width: int) -> np.ndarray:
     return np.frombuffer(data, kind, len(column) * width, int(first)).reshape(len(column), width)
 
 
+def _sums(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each document's hashes modulo 2**64, the same in any batch."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes, out=sums[1:])
+    return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
 def _summaries(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, edges in slices(batch.column(1)):
                 shingles, bounds = shingle_hashes(split_words(data, edges), width)
-                sums = [np.concatenate([[0], np.cumsum(part)]).astype(np.uint64) for part in (shingles, mix(shingles))]
-                prints = [(part[bounds[1:]] - part[bounds[:-1]]).view(np.int64) for part in sums]
+                prints = [_sums(part, bounds).view(np.int64) for part in (shingles, mix(shingles))]
                 values = np.zeros((end - row, SIGNATURE_VALUES), np.uint16)
                 values[np.diff(bounds) > 0] = signatures(shingles, bounds, SIGNATURE_VALUES)
                 columns = [batch.column(0)[row:end], pa.array(np.diff(bounds)), *map(pa.array, prints), _fixed(values)]
