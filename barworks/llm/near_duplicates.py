@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from barworks.llm.components import connected_components
 from barworks.llm.shingles import shingle_hashes, signatures
-from barworks.llm.storage import keep
+from barworks.llm.storage import store
 from barworks.llm.words import mix, slices, split_words
 
 CHUNKS, CHUNK_VALUES = 10, 4
@@ -188,27 +188,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     shingles and stay alone; rows without a ``doc_id`` take no part.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    summaries = keep(
+    summaries = store(
         docs.mapInArrow(
             _summaries(width), "doc_id long, n_shingles long, print_a long, print_b long, signature binary"
         )
     )
     same = ["n_shingles", "print_a", "print_b"]
     nodes = summaries.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
-    nodes = keep(nodes)
+    nodes = store(nodes)
 
     keys = nodes.select("node", "signature").mapInArrow(
         lambda batches: _index_keys(batches), "key long, node long"
     )
     groups = keys.groupBy("key").agg(F.min("node").alias("center"), F.count("*").alias("members")).where("members > 1")
-    members = keep(keys.join(groups, "key"))
+    members = store(keys.join(groups, "key"))
 
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = keep(docs.join(wanted, "doc_id").mapInArrow(_full_sets(width), "node long, shingles binary, bits binary"))
+    sets = store(docs.join(wanted, "doc_id").mapInArrow(_full_sets(width), "node long, shingles binary, bits binary"))
 
     far = F.expr("node <> center")
     stars = members.where(far).select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
-    links = keep(_confirmed(stars, sets, percent))
+    links = store(_confirmed(stars, sets, percent))
     parts = connected_components(links)
 
     labelled = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -224,12 +224,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         .groupBy("key", "minor", "block")
         .agg(F.collect_list(F.struct("node", "component", "signature", "bits")).alias("rows"))
     )
-    apart = keep(apart)
+    apart = store(apart)
     left = apart.where("minor").select("key", F.col("block").alias("i"), F.col("rows").alias("left"))
     right = apart.select("key", "minor", F.col("block").alias("j"), F.col("rows").alias("right"))
     blocks = left.join(right, "key").where("NOT minor OR i <= j")
     blocks = blocks.select("key", F.expr("minor AND i = j").alias("same"), "left", "right")
-    late = keep(blocks.mapInArrow(_close_pairs, "a long, b long"))
+    late = store(blocks.mapInArrow(_close_pairs, "a long, b long"))
     more = _confirmed(late, sets, percent)
 
     parts = connected_components(links.unionAll(more))
