@@ -29,15 +29,16 @@ from barworks.operators import (
 )
 from barworks.plans import refresh
 from barworks.sources import feeds
-from barworks.sources.sinks import replace_table, table_root
-from barworks.schemas import MODEL_FEATURES
+from barworks.sources.sinks import publish_view, replace_table, table_root
+from barworks.schemas import MODEL_FEATURES, STAGING_COLUMNS
 from barworks.session import cut_lineage
-from barworks.sources.tables import read_table
+from barworks.sources.tables import read_table, table_path
 from barworks.streaming import feed_stream
 
 LOG = logging.getLogger("barworks.jobs")
 DEFAULT_DAYS = features.DEFAULT_DAYS
 DEFAULT_SEED = evaluation.DEFAULT_SEED
+LAYERS = refresh.LayerNames.for_target("mkt_raw.stock_data_raw")
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,18 +90,26 @@ def latest_landing_micros(deliveries: DataFrame) -> int:
 
 
 def staging_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging view of the raw table: the seven bar columns, unchanged."""
+    """Publish the staging view of the raw table: the seven bar columns, unchanged."""
+    columns = ", ".join(f"`{c}`" for c in STAGING_COLUMNS)
+    source = f"parquet.`{table_path(base_dir, 'raw_bars')}`"
+    publish_view(spark, LAYERS.staging, f"SELECT {columns} FROM {source}")
     return marts.staging_bars(_raw(spark, base_dir))
 
 
 def daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per bar: daily return, volatility, 5-row moving average, weekday, direction."""
-    return marts.daily_metrics(marts.staging_bars(_raw(spark, base_dir)))
+    """Rebuild the daily table: return, volatility, 5-row moving average, weekday, direction."""
+    folder = replace_table(marts.daily_metrics(_raw(spark, base_dir)), LAYERS.daily)
+    return spark.read.parquet(folder)
 
 
 def weekly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per symbol and Sunday-starting week: means, range, volume, open, close, return."""
-    return marts.weekly_from_bars(_raw(spark, base_dir), "sunday")
+    """Rebuild the weekly table: means, range, volume, open, close and return of each week.
+
+    Weeks start on Sunday.  The table stays as it was when the job fails.
+    """
+    weekly = marts.weekly_from_bars(_raw(spark, base_dir), "sunday", ordered=False)
+    return marts.newest_week_first(spark.read.parquet(replace_table(weekly, LAYERS.weekly)))
 
 
 def weekly_summary_monday(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +125,7 @@ def top_weekly_movers(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
 
 def rolling_volatility(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """Per bar, the standard deviation of the symbol's last ``n`` daily returns."""
-    return marts.rolling_volatility(daily_metrics(spark, base_dir), n)
+    return marts.rolling_volatility(marts.daily_metrics(_raw(spark, base_dir)), n)
 
 
 def benchmark_relative_return(
@@ -191,7 +200,7 @@ def history_scan(
     listed = read_table(spark, base_dir, "symbols").select("symbol")
     end = features.date_lit(as_of)
     window = raw.where(F.col("date").between(F.date_sub(end, days), end))
-    return window.join(feeds.bounded_broadcast(listed.distinct()), "symbol", "left_semi").select(
+    return window.join(listed, "symbol", "left_semi").select(
         *raw.columns
     )
 
@@ -410,7 +419,8 @@ def _versions(spark, base_dir) -> DataFrame:
 def _merged(spark, base_dir, clock_us: int | None):
     s = _sources(spark, base_dir)
     clock_us = clock_us if clock_us is not None else latest_landing_micros(s.deliveries)
-    current = history.current_feed_bars(history.feed_versions(s.feed, s.deliveries, s.symbols))
+    versions = history.feed_versions(s.feed, s.deliveries, s.symbols)
+    current = cut_lineage(history.current_feed_bars(versions))  # read several times
     raw = _raw(spark, base_dir)
     merged = history.upsert_raw(raw, current, F.timestamp_micros(F.lit(clock_us)))
     return raw, current, merged

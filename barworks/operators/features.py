@@ -98,13 +98,13 @@ def prepare_features(raw: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFra
     Each symbol's first five filtered rows have no full lag set and go, as
     does any row with a missing own or lagged value.
     """
-    lags = lag_matrix(raw, as_of, days).dropna(how="any", subset=LAG_COLUMNS)
+    lags = lag_matrix(raw.where("symbol IS NOT NULL"), as_of, days).dropna(how="any", subset=LAG_COLUMNS)
     return add_change_features(lags).select(*FEATURE_COLUMNS)
 
 
 def horizon_one_features(raw: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFrame:
     """Features labelled with the next bar's close (no target leakage)."""
-    lags = _with_lags(trailing_history(raw, as_of, days), lead_close=True)
+    lags = _with_lags(trailing_history(raw.where("symbol IS NOT NULL"), as_of, days), lead_close=True)
     lags = lags.dropna(how="any", subset=LAG_COLUMNS + ["next_close"])
     return add_change_features(lags).select(*FEATURE_COLUMNS, "next_close")
 

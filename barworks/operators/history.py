@@ -14,19 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.expressions import nan_to_null
-from barworks.operators.marts import daily_metrics, weekly_summary
+from barworks.operators.marts import daily_metrics
 from barworks.schemas import DAILY_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS
 from barworks.session import cut_lineage
-from barworks.sources.feeds import bounded_broadcast, conform_feed, utc_date
+from barworks.sources.feeds import conform_feed, utc_date
 
 BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 VERSION_VALUES = ["open", "high", "low", "close", "volume"]
 
 
 def feed_versions(feed: DataFrame, deliveries: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Conformed vendor rows with their delivery's landing time, keys present."""
+    """Conformed vendor rows with their delivery's landing time, keys present.
+
+    Copies of re-landed files stay: neither the newest bar nor a count of
+    distinct versions changes with them.
+    """
     landed = deliveries.select("delivery_id", "delivered_at")
-    rows = conform_feed(feed, symbols).join(landed, "delivery_id", "left")
+    rows = conform_feed(feed, symbols, distinct=False).join(landed, "delivery_id", "left")
     return rows.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
 
 
@@ -102,33 +106,6 @@ def changed_symbols(raw: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def refresh_changed(
-    previous: DataFrame, merged: DataFrame, changed: DataFrame, build
-) -> DataFrame:
-    """Keep ``previous`` rows of unchanged symbols; rebuild changed ones with ``build``."""
-    changed_b = bounded_broadcast(changed)
-    kept = previous.join(changed_b, "symbol", "left_anti").select(*previous.columns)
-    rebuilt = build(merged.join(changed_b, "symbol", "left_semi"))
-    return kept.unionByName(rebuilt.select(*previous.columns))
-
-
-def refresh_daily_after_upsert(
-    previous_daily: DataFrame, merged: DataFrame, changed: DataFrame
-) -> DataFrame:
-    return refresh_changed(previous_daily, merged, changed, daily_metrics)
-
-
-def refresh_weekly_after_upsert(
-    previous_weekly: DataFrame, refreshed_daily: DataFrame, changed: DataFrame
-) -> DataFrame:
-    return refresh_changed(
-        previous_weekly,
-        refreshed_daily,
-        changed,
-        lambda d: weekly_summary(d, ordered=False),
-    )
-
-
 DAILY_BUCKETS = 64
 
 
@@ -161,14 +138,14 @@ def publish_daily_refresh(
     except AnalysisException:
         write(daily_metrics(merged))
         return spark.read.parquet(path).drop("bucket")
-    changed_b = bounded_broadcast(changed.withColumn("bucket", symbol_bucket(buckets)))
-    touched = changed_b.select("bucket").distinct()
+    changed = cut_lineage(changed.withColumn("bucket", symbol_bucket(buckets)))
+    touched = changed.select("bucket").distinct()
     kept = (
         previous.join(F.broadcast(touched), "bucket", "left_semi")
-        .join(changed_b.select("symbol"), "symbol", "left_anti")
+        .join(changed.select("symbol"), "symbol", "left_anti")
         .drop("bucket")
     )
-    rebuilt = daily_metrics(merged.join(changed_b.select("symbol"), "symbol", "left_semi"))
+    rebuilt = daily_metrics(merged.join(changed.select("symbol"), "symbol", "left_semi"))
     staged = kept.select(*DAILY_COLUMNS).unionByName(rebuilt.select(*DAILY_COLUMNS))
     # Materialize in the shared checkpoint folder before overwriting the
     # partitions the kept rows were read from.

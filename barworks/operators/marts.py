@@ -115,6 +115,10 @@ def weekly_summary(
     weeks = weeks.select(*WEEKLY_COLUMNS)
     if not ordered:
         return weeks
+    return newest_week_first(weeks)
+
+
+def newest_week_first(weeks: DataFrame) -> DataFrame:
     return weeks.orderBy(F.col("week_starting").desc(), F.col("symbol").asc())
 
 
@@ -161,6 +165,7 @@ __all__ = [
     "daily_metrics",
     "day_direction",
     "staging_bars",
+    "newest_week_first",
     "relative_return",
     "rolling_volatility",
     "weekly_from_bars",

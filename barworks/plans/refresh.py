@@ -16,17 +16,12 @@ from barworks.operators.marts import daily_metrics, staging_bars, weekly_summary
 from barworks.operators.quality import enforce_key_checks, null_key_counts, validation_counts
 from barworks.schemas import RAW_COLUMNS, STAGING_COLUMNS
 from barworks.sources.feeds import (
-    bounded_broadcast,
     conform_feed,
     skipped_symbols,
     utc_date,
 )
 from barworks.sources.sinks import new_version_folder, point_table, publish_view, replace_table
 
-# Up to this many delivery ids are pushed into the feed scan as a literal
-# IN list; a longer list is applied as a semi-join instead.
-MAX_PUSHED_IDS = 10_000
-
 
 class EmptyLoadError(ValueError):
     """The run retrieved no rows; nothing was written."""
@@ -64,14 +59,14 @@ def _run_info(sources: Sources, run_id: int) -> tuple[int, str]:
 
 
 def _run_feed(sources: Sources, run_id: int) -> DataFrame:
-    """Feed rows of the run's 'ok' deliveries, pruned at the scan where possible."""
+    """Feed rows of the run's 'ok' deliveries; the scan skips files outside their id range."""
     ids = sources.deliveries.where(
         (F.col("run_id") == run_id) & (F.col("status") == "ok")
     ).select("delivery_id")
-    listed = [r[0] for r in ids.limit(MAX_PUSHED_IDS + 1).collect()]
-    if len(listed) <= MAX_PUSHED_IDS:
-        return sources.feed.where(F.col("delivery_id").isin(listed))
-    return sources.feed.join(bounded_broadcast(ids), "delivery_id", "left_semi")
+    first, last = ids.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    return sources.feed.where(F.col("delivery_id").between(first, last)).join(
+        ids, "delivery_id", "left_semi"
+    )
 
 
 def stamp(bars: DataFrame, clock: F.Column) -> DataFrame:

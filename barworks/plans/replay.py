@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from barworks.plans.refresh import Sources
 from barworks.schemas import RAW_BARS, RAW_COLUMNS
-from barworks.sources.feeds import bounded_broadcast, conform_feed, utc_date
+from barworks.sources.feeds import conform_feed, utc_date
 
 REPLAY_COLUMNS = ["target", "run_id", *RAW_COLUMNS]
 TABLES_SCHEMA = T.StructType(
@@ -43,7 +43,7 @@ def chunk_rows(sources: Sources, run_ids: list[int]) -> DataFrame:
     ok = sources.deliveries.where(
         (F.col("status") == "ok") & F.col("run_id").isin(run_ids)
     ).select("delivery_id", "run_id")
-    ok = bounded_broadcast(ok.join(bounded_broadcast(runs), "run_id"))
+    ok = ok.join(runs, "run_id")
     feed = sources.feed.join(ok.select("delivery_id"), "delivery_id", "left_semi")
     rows = conform_feed(feed, sources.symbols).join(ok, "delivery_id")
     return rows.withColumns(
@@ -93,6 +93,6 @@ def final_tables(spark: SparkSession, load_runs: DataFrame, tables: str) -> Data
         .where(F.col("_pos") == 1)
         .select("target", "run_id")
     )
-    return written.join(bounded_broadcast(last), ["target", "run_id"], "left_semi").select(
+    return written.join(last, ["target", "run_id"], "left_semi").select(
         *REPLAY_COLUMNS
     )

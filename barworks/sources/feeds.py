@@ -37,21 +37,14 @@ CONFORMED_COLUMNS = [
     "volume",
 ]
 
-# A dimension joined by broadcast only up to this many rows; beyond it the
-# planner's shuffle join takes over.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def distinct_vendor_rows(feed: DataFrame) -> DataFrame:
-    """One row per ``(delivery_id, row_num)``; re-landed copies collapse."""
-    return feed.dropDuplicates(["delivery_id", "row_num"])
+    """One row per ``(delivery_id, row_num)``; re-landed copies collapse.
+
+    Copies agree in ``symbol``; with that text in the key, Spark can hash the
+    rows and need not sort them.
+    """
+    return feed.dropDuplicates(["delivery_id", "row_num", "symbol"])
 
 
 def local_date(ts: Column, tz: Column, spark: SparkSession) -> Column:
@@ -64,15 +57,17 @@ def utc_date(ts: Column, spark: SparkSession) -> Column:
     return local_date(ts, F.lit("UTC"), spark)
 
 
-def conform_feed(feed: DataFrame, symbols: DataFrame) -> DataFrame:
+def conform_feed(feed: DataFrame, symbols: DataFrame, distinct: bool = True) -> DataFrame:
     """Vendor rows in the typed raw layout with the exchange-local trading date.
 
     NaN prices become NULL; dividends and splits are dropped; ``adj_close``
-    stays NULL where the file had no such column.
+    stays NULL where the file had no such column.  ``distinct=False`` keeps the
+    copies of re-landed files, for callers whose result they cannot change.
     """
     spark = feed.sparkSession
-    zones = bounded_broadcast(symbols.select("symbol", "tz").dropDuplicates(["symbol"]))
-    rows = distinct_vendor_rows(feed).join(zones, "symbol", "left")
+    zones = symbols.groupBy("symbol").agg(F.min("tz").alias("tz"))
+    rows = distinct_vendor_rows(feed) if distinct else feed
+    rows = rows.join(zones, "symbol", "left")
     return rows.select(
         "delivery_id",
         "row_num",

@@ -29,7 +29,7 @@ from barworks.operators.marts import daily_metrics, weekly_summary
 from barworks.operators.quality import validation_counts
 from barworks.schemas import DAILY_COLUMNS, FEED_BARS, STAGING_COLUMNS, WEEKLY_COLUMNS
 from barworks.session import checkpoint_dir
-from barworks.sources.feeds import bounded_broadcast, local_date
+from barworks.sources.feeds import local_date
 
 BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 CURRENT_BAR_COLUMNS = ["symbol", "date", *BAR_VALUES, "delivery_id"]
@@ -92,14 +92,12 @@ def read_feed_stream(
 def conformed_stream(feed: DataFrame, deliveries: DataFrame, symbols: DataFrame) -> DataFrame:
     """Stream rows with their exchange-local date and their delivery's landing time.
 
-    Static dimensions join the stream; they are broadcast after a size check.
+    Static dimensions join the stream.
     Rows whose delivery record has not arrived are kept and count as oldest.
     """
     spark = feed.sparkSession
-    zones = bounded_broadcast(symbols.select("symbol", "tz").dropDuplicates(["symbol"]))
-    landed = bounded_broadcast(
-        deliveries.where(F.col("status") == "ok").select("delivery_id", "delivered_at")
-    )
+    zones = symbols.select("symbol", "tz").dropDuplicates(["symbol"])
+    landed = deliveries.where(F.col("status") == "ok").select("delivery_id", "delivered_at")
     rows = feed.join(landed, "delivery_id", "left").join(zones, "symbol", "left")
     return rows.select(
         "delivery_id",
@@ -155,9 +153,7 @@ def _refresh_batch(folders: StreamFolders, layers: bool):
         if not layers:
             return
         touched = changed.select("symbol").distinct()
-        bars = current_bars(spark, folders).join(
-            bounded_broadcast(touched), "symbol", "left_semi"
-        )
+        bars = current_bars(spark, folders).join(touched, "symbol", "left_semi")
         daily = daily_metrics(bars.select(*STAGING_COLUMNS))
         daily.write.mode("overwrite").parquet(f"{folders.daily}/batch_id={batch_id}")
         daily_now = spark.read.parquet(f"{folders.daily}/batch_id={batch_id}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions import calendar as cal
 from barworks.functions.expressions import round_half_away, split_symbol_list
-from barworks.operators import evaluation, features, marts, quality
+from barworks.operators import calendar_ops, evaluation, features, marts, quality
 from barworks.schemas import RAW_BARS
 from barworks.sources.feeds import unique_names
 
@@ -102,8 +102,16 @@ def test_weekly_monday_moves_sunday_bar_back(spark):
     assert weeks[("BBB", D(2024, 1, 8))] == 2
 
 
+def test_weekly_movers_rank_by_return(spark):
+    weekly = marts.weekly_from_bars(bars(spark, GOLDEN), ordered=False)
+    out = {tuple(r) for r in calendar_ops.top_weekly_movers(weekly, 1).collect()}
+    assert out == {(D(2024, 1, 7), 1, "AAA", 9.9), (D(2023, 12, 31), 1, "AAA", 1.0)}
+
+
 def test_weekly_summary_fails_on_repeated_boundary_bar(spark):
     rows = GOLDEN + [GOLDEN[0]]
+    with pytest.raises(Exception, match="repeated bar on a week boundary"):
+        marts.weekly_from_bars(bars(spark, rows)).count()
     with pytest.raises(Exception, match="repeated bar on a week boundary"):
         marts.weekly_from_bars(bars(spark, rows)).collect()
 

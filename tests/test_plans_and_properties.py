@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from barworks import jobs
 from barworks.operators import marts
+from barworks.sources.feeds import distinct_vendor_rows
+from barworks.sources.tables import read_table
 
 
 def _plan(df, mode: str = "formatted") -> str:
@@ -20,7 +22,7 @@ def _plan(df, mode: str = "formatted") -> str:
 
 
 def test_raw_to_weekly_takes_one_hash_shuffle(spark, data_root):
-    weekly = jobs.weekly_summary(spark, f"{data_root}/sf0.01")
+    weekly = marts.weekly_from_bars(read_table(spark, f"{data_root}/sf0.01", "raw_bars"))
     plan = _plan(weekly)
     assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 1
     assert "Python" not in plan
@@ -49,3 +51,23 @@ def test_symbols_do_not_affect_each_other(spark, data_root):
     alone = marts.daily_metrics(raw.where(F.col("symbol") == one))
     together = marts.daily_metrics(raw).where(F.col("symbol") == one)
     assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0
+
+
+def test_merge_conforms_the_feed_once_and_without_sorting_copies(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    merged = jobs._merged(spark, base, None)[2]
+    assert "feed_bars" not in _plan(merged)
+    assert "SortAggregate" not in _plan(distinct_vendor_rows(read_table(spark, base, "feed_bars")))
+
+
+def test_layer_jobs_publish_what_they_return(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    for job, name in (
+        (jobs.staging_bars, jobs.LAYERS.staging),
+        (jobs.daily_metrics, jobs.LAYERS.daily),
+        (jobs.weekly_summary, jobs.LAYERS.weekly),
+    ):
+        rows, stored = job(spark, base), spark.table(name)
+        assert rows.columns == stored.columns
+        assert rows.count() == stored.count() > 0
+        assert rows.exceptAll(stored).isEmpty()
