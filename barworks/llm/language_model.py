@@ -31,12 +31,16 @@ from pyspark.sql import functions as F
 from barworks.llm.storage import keep
 from barworks.llm.words import Words, _FOLDED_VALUES, mix, slices, split_words
 
-OWN_CLASSES, ENDINGS = 16, 24
+OWN_CLASSES, ENDINGS = 24, 40
 CLASSES = OWN_CLASSES + ENDINGS
 FEATURE_ROWS = 1 << 14
 FREQUENT_WORDS = 1 << 18
 SLICES = 64
 BATCH_TOKENS = 8192
+#: Up to here the exponentials of a row's values can be added up as they are.
+SAFE_ODDS = 80
+#: Smaller probabilities of a class would be rounded to zero.
+LEAST_SHARE = np.float32(1e-37)
 #: Stands for the end of a text, which counts as a word.
 END = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,20 +96,42 @@ def _features(hashes: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np
         one * np.uint64(101) + two,
         one * np.uint64(101) + three,
         two * np.uint64(101) + three,
+        two,
     ]
-    return np.stack([(mix(part * np.uint64(2 * at + 3) + np.uint64(at)) % np.uint64(FEATURE_ROWS)).astype(np.int32) for at, part in enumerate(parts)])
+    return np.stack([(mix(part * np.uint64(2 * at + 3) + np.uint64(at)) % np.uint64(FEATURE_ROWS)).astype(np.uint16) for at, part in enumerate(parts)])
 
 
-def _log_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The log probability of each class for some tokens."""
-    odds = weights[features[0]]
+def _shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The probability of each class for some tokens."""
+    odds = weights.take(features[0], axis=0)
     for row in features[1:]:
-        odds += weights[row]
-    odds -= odds.max(axis=1, keepdims=True)
-    odds -= np.log(np.exp(odds).sum(axis=1, keepdims=True))
+        odds += weights.take(row, axis=0)
+    if max(odds.max(initial=0), -odds.min(initial=0)) > SAFE_ODDS:
+        odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= (odds @ np.ones(CLASSES, np.float32))[:, None]
     return odds
 
 
+def _sums(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each group of neighbouring rows.
+
+    Large groups are summed one by one, small ones all at once, a row of each at
+    a time; ``np.add.reduceat`` takes several times as long on wide rows.
+    """
+    sums = values.take(starts, axis=0)
+    order = np.argsort(-counts, kind="stable")
+    large = np.count_nonzero(counts > 8)
+    for group in order[:large].tolist():
+        first, count = starts[group], counts[group]
+        sums[group] = np.ones(count, values.dtype) @ values[first : first + count]
+    left, step = order[large:], 1
+    while len(left := left[: np.count_nonzero(counts[left] > step)]):
+        sums[left] += values.take(starts[left] + step, axis=0)
+        step += 1
+    return sums
+
+
 def _train(own: np.ndarray, weights: np.ndarray, rate: float):
     """Make gradient steps on the texts of a task, and return its weights in slices."""
 
@@ -118,16 +144,18 @@ def _train(own: np.ndarray, weights: np.ndarray, rate: float):
                 features = _features(hashes, classes, bounds)
                 for first in range(0, len(classes), BATCH_TOKENS):
                     rows, target = features[:, first : first + BATCH_TOKENS], classes[first : first + BATCH_TOKENS]
-                    error = np.exp(_log_shares(local, rows))
+                    error = _shares(local, rows)
                     error[np.arange(len(target)), target] -= 1
                     for row in rows:
-                        order = np.argsort(row, kind="stable")
-                        starts = np.flatnonzero(np.diff(row[order], prepend=-1))
-                        touched = row[order[starts]]
-                        slope = np.add.reduceat(error[order], starts, axis=0)
+                        order = np.argsort(row, kind="stable")  # a radix sort, as rows have 16 bits
+                        sorted_rows = row[order]
+                        starts = np.flatnonzero(np.append(True, sorted_rows[1:] != sorted_rows[:-1]))
+                        touched = sorted_rows[starts]
+                        counts = np.diff(np.append(starts, len(row)))
+                        slope = _sums(error.take(order, axis=0), starts, counts)
                         scale[touched] += (slope**2).sum(axis=1)
                         local[touched] -= rate * slope / np.sqrt(scale[touched])[:, None]
-                        met[touched] += np.diff(np.append(starts, len(row)))
+                        met[touched] += counts
         if met.any():
             sums = (local * met[:, None]).reshape(SLICES, -1)
             task = TaskContext.get().partitionId()
@@ -211,8 +239,8 @@ def _score(known: Vocabulary, weights: np.ndarray):
                 logs = np.empty(len(classes))
                 for first in range(0, len(classes), BATCH_TOKENS):
                     target = classes[first : first + BATCH_TOKENS]
-                    shares = _log_shares(weights, features[:, first : first + BATCH_TOKENS])
-                    logs[first : first + BATCH_TOKENS] = shares[np.arange(len(target)), target]
+                    shares = _shares(weights, features[:, first : first + BATCH_TOKENS])
+                    logs[first : first + BATCH_TOKENS] = np.log(np.maximum(shares[np.arange(len(target)), target], LEAST_SHARE))
                 logs -= class_logs[classes]
                 if len(known.words):
                     at = np.minimum(np.searchsorted(known.words, hashes), len(known.words) - 1)
