@@ -11,7 +11,7 @@ searched for in every document.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from re import _constants as code
@@ -42,9 +42,20 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", 20),
     SecretRule("hex", r"[0-9a-f]+", 24),
 )
+_KEY_LABEL = r"(?:[A-Z]+ ){0,3}PRIVATE KEY-----"
+#: What stands between the lines of a key: blanks, also as escapes, and marks of quoted text.
+_BREAK = r"""(?:\\[nr]|[\s"'>|#,])"""
+_LINE, _LAST_LINE = r"[A-Za-z0-9+/]{16,}+={0,2}", r"[A-Za-z0-9+/]++={0,2}"
+#: A key goes up to its END line.  Without one it goes as far as its lines do; the
+#: last line may be short and look like a word, so a word right after them goes too.
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:(?!-----BEGIN )[\s\S])*?-----END {_KEY_LABEL}"
+    rf"|(?:{_BREAK}*+[A-Z][A-Za-z0-9-]*+: [^\s\\]++)*+{_BREAK}*+{_LINE}(?:{_BREAK}++{_LINE})*(?:(?!\s*\n\s*\n){_BREAK}++{_LAST_LINE})?"
+    rf"|{_BREAK}*+{_LAST_LINE}\s*\Z|)"
+)
 #: Keys and tokens that carry a mark of their issuer.
 MARKED_RULES = (
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("code_host", r"gh[opsu]_[A-Za-z0-9]+", 40),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
@@ -141,6 +152,20 @@ def _prepared(rules: tuple[SecretRule, ...]) -> tuple[list[re.Pattern], list[Que
     return patterns, queries, wanted
 
 
+def _found(texts: pa.Array, rules: tuple[SecretRule, ...]) -> Iterator[tuple[int, list[list[tuple[int, int, int]]]]]:
+    """For runs of texts, the first row and each text's matches as start, number of the rule and end, in order."""
+    patterns, queries, wanted = _prepared(rules)
+    for row, end, data, edges in slices(texts):
+        index = TrigramIndex(wanted, data, edges)
+        found: list[list[tuple[int, int, int]]] = [[] for _ in range(end - row)]
+        for order, (rule, pattern, query) in enumerate(zip(rules, patterns, queries)):
+            for at in index.candidates(query, end - row).tolist():
+                for match in pattern.finditer(texts[row + at].as_py() or ""):
+                    if match.end(rule.group) - match.start(rule.group) >= rule.least:
+                        found[at].append((match.start(), order, match.end()))
+        yield row, [sorted(own) for own in found]
+
+
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MARKED_RULES) -> DataFrame:
     """Find the spans of secrets in every text.
 
@@ -153,19 +178,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MAR
     rules = tuple(rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns, queries, wanted = _prepared(rules)
         for batch in batches:
-            texts = batch.column(1)
-            for row, end, data, edges in slices(texts):
-                index = TrigramIndex(wanted, data, edges)
-                found: list[list[tuple]] = [[] for _ in range(end - row)]
-                for order, (rule, pattern, query) in enumerate(zip(rules, patterns, queries)):
-                    for at in index.candidates(query, end - row).tolist():
-                        for match in pattern.finditer(texts[row + at].as_py() or ""):
-                            if match.end(rule.group) - match.start(rule.group) >= rule.least:
-                                found[at].append((match.start(), order, match.end()))
-                spans = [[{"kind": rules[order].kind, "start": start, "end": stop} for start, order, stop in sorted(own)] for own in found]
-                yield pa.record_batch([batch.column(0)[row:end], pa.array(spans, _SPANS)], ["doc_id", "spans"])
+            for row, found in _found(batch.column(1), rules):
+                spans = [[{"kind": rules[order].kind, "start": start, "end": stop} for start, order, stop in own] for own in found]
+                yield pa.record_batch([batch.column(0)[row : row + len(found)], pa.array(spans, _SPANS)], ["doc_id", "spans"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return docs.mapInArrow(run, "doc_id long, spans array<struct<kind: string, start: int, end: int>>")
@@ -190,24 +206,19 @@ def span_digests(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MARKED_RULES, mask: str = "[secret]") -> DataFrame:
-    """Replace every secret in ``text`` by ``mask``; all columns stay as they are otherwise."""
+    """Replace every secret in ``text`` by ``mask``; all columns stay as they are otherwise.
+
+    Secrets that overlap are replaced together, so that no rule hides the start
+    of a longer secret from another.
+    """
     rules = tuple(rules)
     schema = docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns, queries, wanted = _prepared(rules)
         for batch in batches:
             place = batch.schema.get_field_index("text")
             texts = batch.column(place)
-            changed: dict[int, str] = {}
-            for row, end, data, edges in slices(texts):
-                index = TrigramIndex(wanted, data, edges)
-                for rule, pattern, query in zip(rules, patterns, queries):
-                    for at in (row + index.candidates(query, end - row)).tolist():
-                        text = changed.get(at, None) or texts[at].as_py() or ""
-                        new = pattern.sub(_replacement(rule, mask), text)
-                        if new != text:
-                            changed[at] = new
+            changed = {row + at: _masked(texts[row + at].as_py(), own, mask) for row, found in _found(texts, rules) for at, own in enumerate(found) if own}
             if changed:
                 column = pa.array([changed.get(at, text) for at, text in enumerate(texts.to_pylist())], texts.type)
                 batch = batch.set_column(place, batch.schema.field(place), column)
@@ -216,5 +227,10 @@ def mask_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MAR
     return docs.mapInArrow(run, schema)
 
 
-def _replacement(rule: SecretRule, mask: str) -> Callable[[re.Match], str]:
-    return lambda match: mask if match.end(rule.group) - match.start(rule.group) >= rule.least else match[0]
+def _masked(text: str, found: list[tuple[int, int, int]], mask: str) -> str:
+    parts, end = [], 0
+    for start, _, stop in found:
+        if start >= end:
+            parts += [text[end:start], mask]
+        end = max(end, stop)
+    return "".join(parts) + text[end:]
