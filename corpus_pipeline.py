@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, base_dir)`` and works on everything that the
 stage before it kept.  All but the last return documents again, with the same
 columns.
+
+The first stage sees to it that every ``doc_id`` occurs once, which the others
+rely on.  Of rows with the same ``doc_id`` it takes the one with the longest text.
+Rows without a ``doc_id`` take no part, as nothing could tell where their tokens
+come from.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from barworks.llm.queries import vocabulary
 from barworks.llm.repeated_passages import remove_repeated_passages
 from barworks.llm.rule_ensemble import score_quality
 from barworks.llm.secrets import mask_secrets
-from barworks.llm.storage import read_corpus
+from barworks.llm.storage import read_corpus, store
 from barworks.session import checkpoint_dir
 
 
@@ -30,8 +35,19 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), "n_chars"))
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Drop rows without a ``doc_id``, and all but the longest text of each other one."""
+    docs = docs.where("doc_id IS NOT NULL")
+    # Stored, as it is mostly empty: the texts are then not shuffled for it.
+    repeated = store(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    row = F.struct(F.length("text").alias("length"), F.struct(*docs.columns).alias("row"))
+    longest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("longest"))
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(longest.select("longest.row.*"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, and repeated or missing ids."""
+    docs = _one_row_per_id(docs)
     scored = score_quality(docs, read_corpus(spark, base_dir, "labels"))
     return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 

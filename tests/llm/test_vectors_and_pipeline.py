@@ -56,3 +56,19 @@ def test_pipeline_keeps_columns_until_documents_are_packed(spark, data_root):
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     masked = corpus_pipeline.hide_secrets(spark, docs, base)
     assert masked.dtypes == docs.dtypes
+
+
+def test_pipeline_takes_each_id_once_and_no_rows_without_one(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    good = corpus_pipeline.keep_good_documents(spark, docs, base)
+    some = good.orderBy("doc_id").limit(3)
+    shorter = some.withColumn("text", F.expr("left(text, length(text) - 1)"))
+    odd = docs.union(some).union(some).union(shorter).union(some.withColumn("doc_id", F.lit(None).cast("long")))
+    kept = odd
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, base)
+        assert kept.where("doc_id IS NULL").count() == 0
+        assert kept.count() == kept.select("doc_id").distinct().count() > 0
+    again = corpus_pipeline.keep_good_documents(spark, odd, base)
+    assert sorted(map(str, again.collect())) == sorted(map(str, good.collect()))
