@@ -17,6 +17,7 @@ from barworks.llm.quality_rules import apply_quality_rules
 from barworks.llm.repeated_passages import remove_repeated_passages
 from barworks.llm.rule_ensemble import score_quality
 from barworks.llm.secrets import find_secrets, span_digests
+from barworks.llm.simhash import similar_fingerprints
 from barworks.llm.storage import read_corpus
 
 
@@ -25,6 +26,11 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(read_corpus(spark, base_dir, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of all documents whose SimHash fingerprints nearly agree."""
+    return similar_fingerprints(read_corpus(spark, base_dir, "documents"))
+
+
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document once passages of earlier documents are removed."""
     kept = remove_repeated_passages(read_corpus(spark, base_dir, "documents"))
