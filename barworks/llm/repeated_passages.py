@@ -7,14 +7,15 @@ at a word reaches the threshold, the words of that run are marked.
 
 One automaton of all text would neither fit into memory nor could it be sent to
 every task, so the text is dealt into shards such that equal passages meet.
-Each run of 13 words has an anchor, the smallest hash among its runs of five
-words.  Equal runs have equal anchors, and neighbouring runs mostly share one,
-so a document falls into stretches of one anchor each.  Only anchors that occur
-in two documents matter; their stretches are grouped by anchor, and each group
-gets an automaton of its own, which holds distinct text only.
-
-A stretch that occurs several times in a batch of documents is sent once, for
-the smallest of them; for the others it is known already that all of it goes.
+Each run of 13 words has an anchor, eight words in a row within it.  Its two
+words with the smallest hash tell which eight (see ``_stretches``).  Equal runs
+have equal anchors, and neighbouring runs mostly share one, so a document falls
+into stretches of one anchor each.  Only anchors that occur in two documents
+matter; their stretches are grouped by anchor, and each group gets an automaton
+of its own, which holds distinct text only.
+
+A stretch that a task has met before, in a smaller document, is known to go as
+a whole.  It is sent without its words, and to any task but its anchor's.
 Widespread passages and large groups of copies thus shrink before the shuffle.
 """
 
@@ -31,7 +32,9 @@ from pyspark.sql import functions as F
 from barworks.llm.automaton import SuffixAutomaton
 from barworks.llm.words import Words, run_hashes, slices, split_words, whole_runs
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 8
+#: Stretches a task remembers; forgetting some only costs traffic.
+REMEMBERED = 1 << 17
 
 
 def _stretches(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -42,10 +45,20 @@ def _stretches(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray
     runs = whole_runs(words.bounds, width)
     if not len(runs):
         return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3
-    short = run_hashes(hashes, min(ANCHOR_WORDS, width))
-    anchors = short[runs]
-    for step in range(1, width - min(ANCHOR_WORDS, width) + 1):
-        np.minimum(anchors, short[runs + step], out=anchors)
+    size = min(ANCHOR_WORDS, width)
+    choices = width - size + 1
+    lead = 1 + (size - 1) % choices
+    # Where the leading words stand in the run, modulo the number of possible
+    # places, is where the anchor starts.  It then stays put for longer than a
+    # smallest hash of eight words would, so there are fewer stretches.
+    short = run_hashes(hashes, lead)
+    least, place = short[runs], np.zeros(len(runs), np.int64)
+    for step in range(1, width - lead + 1):
+        other = short[runs + step]
+        better = other < least
+        least[better] = other[better]
+        place[better] = step
+    anchors = run_hashes(hashes, size)[runs + place % choices]
     rows = np.searchsorted(words.bounds, runs, side="right") - 1
     new = np.ones(len(runs), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
@@ -77,6 +90,7 @@ def _shared_stretches(width: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, int] = {}
         for batch in batches:
             ids = batch.column(0).to_numpy()
             lists = batch.column(2)
@@ -89,12 +103,15 @@ def _shared_stretches(width: int):
                 wanted = np.unique(listed[ends[row] : ends[end]])
                 hit = np.flatnonzero(np.isin(anchors, wanted))
                 order = hit[np.argsort(ids[row + rows[hit]], kind="stable")]
-                seen: dict[bytes, int] = {}
+                if len(seen) > REMEMBERED:
+                    seen.clear()
                 out: tuple[list, ...] = ([], [], [], [], [])
                 for at in order.tolist():
                     content, owner = hashes[starts[at] : stops[at]].tobytes(), int(ids[row + rows[at]])
                     base = int(words.bounds[rows[at]])
-                    repeated = seen.setdefault(content, owner) < owner
+                    repeated = seen.get(content, owner) < owner
+                    if not repeated:
+                        seen[content] = owner
                     for column, value in zip(out, (anchors[at], owner, starts[at] - base, stops[at] - base, None if repeated else content)):
                         column.append(value)
                 yield pa.record_batch(
@@ -188,7 +205,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
         _shared_stretches(width), "anchor long, doc_id long, first long, stop long, words binary"
     )
     spans = (
-        stretches.repartition("anchor")
+        stretches.repartition(F.when(F.col("words").isNull(), F.xxhash64("doc_id", "first")).otherwise(F.col("anchor")))
         .sortWithinPartitions("anchor", "doc_id", "first")
         .mapInArrow(_known_spans(width), "doc_id long, first long, stop long")
         .groupBy("doc_id")
