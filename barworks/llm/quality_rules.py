@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barworks.llm import statistics as st
+from barworks.llm.storage import sample_by_key
 from barworks.llm.words import Words, slices, split_words
 
 
@@ -71,8 +72,11 @@ def _measure(rules: Sequence[Rule]):
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> list[Rule]:
-    """Sort rules by rejected documents per second, as measured on ``sample_rows`` texts."""
-    measured = docs.select(F.col("text").cast("string")).limit(sample_rows).mapInArrow(
+    """Sort rules by rejected documents per second, as measured on about ``sample_rows`` texts.
+
+    ``docs`` needs ``doc_id`` and ``text``.
+    """
+    measured = sample_by_key(docs, "doc_id", sample_rows).select(F.col("text").cast("string")).mapInArrow(
         _measure(rules), "rule string, rejected long, seconds double"
     )
     totals = {row[0]: row[1] for row in measured.groupBy("rule").agg(F.expr("sum(rejected) / (sum(seconds) + 1e-9)")).collect()}

@@ -22,7 +22,10 @@ Widespread passages and large groups of copies thus shrink before the shuffle.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from pyspark.sql import functions as F
 from barworks.llm.automaton import SuffixAutomaton
 from barworks.llm.words import Words, run_hashes, slices, split_words, whole_runs
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ANCHOR_WORDS = 8
 #: Stretches a task remembers; forgetting some only costs traffic.
 REMEMBERED = 1 << 17
@@ -165,28 +169,51 @@ def _known_spans(width: int):
     return run
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _widen(stay: np.ndarray, text: str, whole: list[tuple[int, int]]) -> None:
+    """Where a part of one of the ``whole`` spans of characters goes, let all of its words go."""
+    places = [found.span() for found in WORD.finditer(text)]
+    starts, ends = [start for start, _ in places], [end for _, end in places]
+    for start, end in whole:
+        words = slice(bisect_right(ends, start), bisect_left(starts, end))
+        if not stay[words].all():
+            stay[words] = False
+
+
+def _without_spans(undivided: Callable[[pa.Array], Iterable[list[tuple[int, int]]]] | None):
     """Take the marked words out of each text."""
-    for batch in batches:
-        out: tuple[list, ...] = ([], [], [], [])
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
-            words = (text.as_py() or "").encode().split()
-            kept = words
-            if spans:
-                stay = np.ones(len(words), bool)
-                for span in spans:
-                    stay[span["first"] : span["stop"]] = False
-                kept = [words[at] for at in np.flatnonzero(stay).tolist()]
-            left = b" ".join(kept)
-            remains = text.as_py() if len(kept) == len(words) else left.decode()
-            values = len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest(), remains
-            for column, value in zip(out, values):
-                column.append(value)
-        columns = [batch.column("doc_id"), pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2]), pa.array(out[3], pa.string())]
-        yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
-
-
-def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: tuple[list, ...] = ([], [], [], [])
+            texts, marked = batch.column("text"), batch.column("spans")
+            cut = texts.filter(marked.is_valid())
+            whole = iter(undivided(cut) if undivided else repeat([], len(cut)))
+            for text, spans in zip(texts, marked.to_pylist()):
+                words = (text.as_py() or "").encode().split()
+                kept = words
+                if spans is not None:
+                    stay = np.ones(len(words), bool)
+                    for span in spans:
+                        stay[span["first"] : span["stop"]] = False
+                    if units := next(whole):
+                        _widen(stay, text.as_py(), units)
+                    kept = [words[at] for at in np.flatnonzero(stay).tolist()]
+                left = b" ".join(kept)
+                remains = text.as_py() if len(kept) == len(words) else left.decode()
+                values = len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest(), remains
+                for column, value in zip(out, values):
+                    column.append(value)
+            columns = [batch.column("doc_id"), pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2]), pa.array(out[3], pa.string())]
+            yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+
+    return run
+
+
+def remove_repeated_passages(
+    docs: DataFrame,
+    width: int = 13,
+    undivided: Callable[[pa.Array], Iterable[list[tuple[int, int]]]] | None = None,
+) -> DataFrame:
     """Remove every word within ``width`` consecutive words that an earlier document holds.
 
     ``docs`` needs ``doc_id`` (long, unique) and ``text``; other columns are
@@ -195,6 +222,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     ``n_removed``, ``kept_sha256`` (of the kept words joined by one space) and
     ``kept_text`` (those words, or the text as it was if it kept them all).  NULL and empty texts have no words; repeats within one
     document stay; rows without a ``doc_id`` take no part.
+
+    ``undivided`` may find spans of characters in each of some texts that must
+    not be cut, such as secrets: if a part of one goes, all of its words go.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     places = docs.mapInArrow(_anchors(width), "anchor long, doc_id long")
@@ -212,5 +242,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
         .agg(F.collect_list(F.struct("first", "stop")).alias("spans"))
     )
     return docs.join(spans, "doc_id", "left").mapInArrow(
-        _without_spans, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
+        _without_spans(undivided), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )

@@ -187,6 +187,13 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MAR
     return docs.mapInArrow(run, "doc_id long, spans array<struct<kind: string, start: int, end: int>>")
 
 
+def secret_places(texts: pa.Array, rules: Sequence[SecretRule] = BASE_RULES + MARKED_RULES) -> Iterator[list[tuple[int, int]]]:
+    """For each text where its secrets start and end, in characters."""
+    for _, found in _found(texts, tuple(rules)):
+        for own in found:
+            yield [(start, stop) for start, _, stop in own]
+
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 

@@ -72,3 +72,34 @@ def test_pipeline_takes_each_id_once_and_no_rows_without_one(spark, data_root):
         assert kept.count() == kept.select("doc_id").distinct().count() > 0
     again = corpus_pipeline.keep_good_documents(spark, odd, base)
     assert sorted(map(str, again.collect())) == sorted(map(str, good.collect()))
+
+
+def test_no_part_of_a_secret_survives_a_passage_cut_within_it(spark):
+    # Made-up secrets; each passage that both texts share ends within one.
+    lines = [f"{'AbCdEfGh' * 7}{at:08d}" for at in range(30)]
+    key = ["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"]
+    talk = " ".join(f"word{at}" for at in range(20))
+    texts = [
+        "\n".join([talk, *key[:20]]),
+        "\n".join([talk, *key, "stays"]),
+        f"{talk} upper password: other1",
+        f"more {talk} upper password: hunter22 stays",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = corpus_pipeline.hide_secrets(spark, corpus_pipeline.remove_repeats(spark, docs, ""), "")
+    left = {row.doc_id: row.text for row in left.collect()}
+    assert left[1] == "stays"
+    assert left[3] == "more stays"
+
+
+def test_pipeline_stages_take_odd_tables(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{base}/documents.parquet").limit(40)
+    odd = docs.withColumn("text", F.expr("CASE doc_id % 5 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE text END"))
+    odd = odd.withColumns({"anchor": F.lit(1), "spans": F.lit("s"), "node": F.lit(2), "component_id": F.lit(3)})
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, odd.limit(0), base).count() == 0
+        found = stage(spark, odd, base)
+        assert found.count() > 0
+        if name != "packing":
+            assert found.dtypes == odd.dtypes
