@@ -22,7 +22,7 @@ from barworks.llm.packing import pack_documents
 from barworks.llm.queries import vocabulary
 from barworks.llm.repeated_passages import remove_repeated_passages
 from barworks.llm.rule_ensemble import score_quality
-from barworks.llm.secrets import mask_secrets
+from barworks.llm.secrets import mask_secrets, secret_places
 from barworks.llm.storage import read_corpus, store
 from barworks.session import checkpoint_dir
 
@@ -59,8 +59,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Remove the passages that an earlier document holds."""
-    left = remove_repeated_passages(docs).select("doc_id", F.col("kept_text").alias("text"))
+    """Remove the passages that an earlier document holds.
+
+    A secret that reaches into such a passage goes as a whole, as the next stage
+    could not recognise what would be left of it.
+    """
+    left = remove_repeated_passages(docs, undivided=secret_places).select("doc_id", F.col("kept_text").alias("text"))
     return _with_lengths(docs.drop("text").join(left, "doc_id").select(docs.columns))
 
 
