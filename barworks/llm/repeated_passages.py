@@ -10,13 +10,16 @@ every task, so the text is dealt into shards such that equal passages meet.
 Each run of 13 words has an anchor, eight words in a row within it.  Its two
 words with the smallest hash tell which eight (see ``_stretches``).  Equal runs
 have equal anchors, and neighbouring runs mostly share one, so a document falls
-into stretches of one anchor each.  Only anchors that occur in two documents
-matter; their stretches are grouped by anchor, and each group gets an automaton
-of its own, which holds distinct text only.
+into stretches of one anchor each.
 
-A stretch that a task has met before, in a smaller document, is known to go as
-a whole.  It is sent without its words, and to any task but its anchor's.
-Widespread passages and large groups of copies thus shrink before the shuffle.
+Most repeated text lies in stretches that are equal as a whole.  These are found
+by a hash of their words, and all but the one in the smallest document go.  Only
+where an anchor stands in different stretches are words compared: one stretch of
+each kind is sent, and each anchor's stretches get an automaton of their own.
+
+A stretch that a task has met before, in a smaller document, is known to go at
+once.  It is sent to any task but its anchor's, so widespread passages and large
+groups of copies are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barworks.llm.automaton import SuffixAutomaton
-from barworks.llm.words import Words, run_hashes, slices, split_words, whole_runs
+from barworks.llm.words import Words, mix, power_tables, run_hashes, slices, split_words, whole_runs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ANCHOR_WORDS = 8
@@ -71,61 +74,104 @@ def _stretches(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray
     return anchors[first], rows[first], runs[first], runs[last] + width
 
 
-def _anchors(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for row, _, data, edges in slices(batch.column(1)):
-                words = split_words(data, edges)
-                anchors, rows, _, _ = _stretches(words, words.hashes(), width)
-                pairs = np.unique(np.stack([rows.astype(np.uint64), anchors], axis=1), axis=0) if len(rows) else np.zeros((0, 2), np.uint64)
-                yield pa.record_batch(
-                    [pa.array(pairs[:, 1].view(np.int64)), pa.array(ids[row + pairs[:, 0].astype(np.int64)])],
-                    ["anchor", "doc_id"],
-                )
-
-    return run
-
+def _content_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each run of words."""
+    up, down = power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
 
-def _shared_stretches(width: int):
-    """The stretches of the anchors listed beside each text, with their words' hashes.
 
-    Stretches known to be repeated come without words.
-    """
+def _places(width: int):
+    """Every stretch with its anchor and a hash of its words; known repeats come without an anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, int] = {}
+        seen: dict[int, int] = {}
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            lists = batch.column(2)
-            ends = lists.offsets.to_numpy()
-            listed = lists.values.to_numpy(zero_copy_only=False).view(np.uint64)
-            for row, end, data, edges in slices(batch.column(1)):
+            for row, _, data, edges in slices(batch.column(1)):
                 words = split_words(data, edges)
                 hashes = words.hashes()
                 anchors, rows, starts, stops = _stretches(words, hashes, width)
-                wanted = np.unique(listed[ends[row] : ends[end]])
-                hit = np.flatnonzero(np.isin(anchors, wanted))
-                order = hit[np.argsort(ids[row + rows[hit]], kind="stable")]
+                contents = _content_hashes(hashes, starts, stops)
+                owners = ids[row + rows]
                 if len(seen) > REMEMBERED:
                     seen.clear()
-                out: tuple[list, ...] = ([], [], [], [], [])
-                for at in order.tolist():
-                    content, owner = hashes[starts[at] : stops[at]].tobytes(), int(ids[row + rows[at]])
-                    base = int(words.bounds[rows[at]])
-                    repeated = seen.get(content, owner) < owner
-                    if not repeated:
+                repeated = np.zeros(len(owners), bool)
+                order = np.argsort(owners, kind="stable")
+                for at, content, owner in zip(order.tolist(), contents[order].tolist(), owners[order].tolist()):
+                    if seen.setdefault(content, owner) < owner:
+                        repeated[at] = True
+                    else:
                         seen[content] = owner
-                    for column, value in zip(out, (anchors[at], owner, starts[at] - base, stops[at] - base, None if repeated else content)):
-                        column.append(value)
-                yield pa.record_batch(
-                    [pa.array(np.array(out[0], np.uint64).view(np.int64)), *(pa.array(x, pa.int64()) for x in out[1:4]), pa.array(out[4], pa.binary())],
-                    ["anchor", "doc_id", "first", "stop", "words"],
-                )
+                first = words.bounds[rows]
+                columns = [
+                    pa.array(anchors.view(np.int64), mask=repeated),
+                    pa.array(contents.view(np.int64), mask=repeated),
+                    *map(pa.array, (owners, starts - first, stops - first)),
+                ]
+                yield pa.record_batch(columns, ["anchor", "content", "doc_id", "first", "stop"])
 
     return run
 
 
+def _verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell repeats from stretches whose words have to be compared, and drop all others.
+
+    Rows come by anchor, content and document.  Repeats lose their anchor.
+    """
+    anchor = content = owner = None
+    waiting: list[tuple] = []
+    for batch in batches:
+        yield batch.filter(batch.column(0).is_null()).select(["anchor", "doc_id", "first", "stop"])
+        batch = batch.filter(batch.column(0).is_valid())
+        # Most anchors stand in one place only; at the ends of a batch that is not known yet.
+        same = np.diff(batch.column(0).to_numpy()) == 0
+        met = np.append(True, same) | np.append(same, True) if batch.num_rows else np.zeros(0, bool)
+        met[-1:] = True
+        out: list[tuple] = []
+        for key, print_, doc_id, first, stop in zip(*(column.to_pylist() for column in batch.filter(pa.array(met)).columns)):
+            if key != anchor:
+                anchor, content, owner, waiting, compared = key, print_, doc_id, [], False
+            elif print_ != content:
+                content, owner, compared = print_, doc_id, True
+                out += waiting
+                waiting = []
+            if doc_id != owner:
+                out.append((None, doc_id, first, stop))
+            elif compared:
+                out.append((key, doc_id, first, stop))
+            else:
+                waiting.append((key, doc_id, first, stop))
+        if out:
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*out)], ["anchor", "doc_id", "first", "stop"])
+
+
+def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches listed beside each text, those with an anchor with their words' hashes."""
+    for batch in batches:
+        ids, lists = batch.column(0).to_pylist(), batch.column(2)
+        for row, end, data, edges in slices(batch.column(1)):
+            words = split_words(data, edges)
+            hashes = words.hashes()
+            out: tuple[list, ...] = ([], [], [], [], [])
+            for at in range(row, end):
+                base = int(words.bounds[at - row])
+                for stretch in sorted(lists[at].as_py(), key=lambda stretch: stretch["first"]):
+                    anchor, first, stop = stretch["anchor"], stretch["first"], stretch["stop"]
+                    if anchor is not None:
+                        content = hashes[base + first : base + stop].tobytes()
+                    elif out[0] and out[0][-1] is None and out[1][-1] == ids[at] and out[3][-1] >= first:
+                        out[3][-1] = max(out[3][-1], stop)
+                        continue
+                    else:
+                        content = None
+                    for column, value in zip(out, (anchor, ids[at], first, stop, content)):
+                        column.append(value)
+            columns = [*(pa.array(column, pa.int64()) for column in out[:4]), pa.array(out[4], pa.binary())]
+            yield pa.record_batch(columns, ["anchor", "doc_id", "first", "stop", "words"])
+
+
 def _known_spans(width: int):
     """Stream each anchor's stretches, by document, through the automaton of the earlier ones."""
 
@@ -227,15 +273,20 @@ def remove_repeated_passages(
     not be cut, such as secrets: if a part of one goes, all of its words go.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    places = docs.mapInArrow(_anchors(width), "anchor long, doc_id long")
-    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = shared.where("low < high").select("anchor")
-    listed = places.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    apart = F.coalesce("anchor", F.xxhash64("doc_id", "first"))
+    places = docs.mapInArrow(_places(width), "anchor long, content long, doc_id long, first long, stop long")
+    listed = (
+        places.repartition(apart)
+        .sortWithinPartitions("anchor", "content", "doc_id")
+        .mapInArrow(_verdicts, "anchor long, doc_id long, first long, stop long")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("anchor", "first", "stop")).alias("stretches"))
+    )
     stretches = docs.join(listed, "doc_id").mapInArrow(
-        _shared_stretches(width), "anchor long, doc_id long, first long, stop long, words binary"
+        _with_words, "anchor long, doc_id long, first long, stop long, words binary"
     )
     spans = (
-        stretches.repartition(F.when(F.col("words").isNull(), F.xxhash64("doc_id", "first")).otherwise(F.col("anchor")))
+        stretches.repartition(apart)
         .sortWithinPartitions("anchor", "doc_id", "first")
         .mapInArrow(_known_spans(width), "doc_id long, first long, stop long")
         .groupBy("doc_id")

@@ -45,7 +45,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64, up to ``size``."""
     if "up" not in _powers or len(_powers["up"]) < size:
         length = max(size, SLICE_BYTES + (SLICE_BYTES >> 1))
@@ -84,7 +84,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     """A 64-bit hash of each span of bytes."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _power_tables(len(data) + 1)
+    up, down = power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     terms = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
     terms *= up[: len(data)]
