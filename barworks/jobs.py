@@ -10,15 +10,17 @@ time, so a job re-run on the same tables gives the same answer.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.functions import calendar as cal
 from barworks.functions.expressions import round_half_away
 from barworks.operators import (
     calendar_ops,
+    cleaning,
+    deliveries,
     evaluation,
     features,
     forest,
@@ -27,9 +29,11 @@ from barworks.operators import (
     marts,
     quality,
 )
-from barworks.plans import refresh
-from barworks.sources import feeds
-from barworks.sources.sinks import publish_view, replace_table, table_root
+from barworks.plans import forecast, refresh
+from barworks.plans.by_symbol import refresh_by_symbol
+from barworks.plans.forecast import SymbolForecasts, as_model_metrics, as_predictions
+from barworks.sources import feeds, vendor_files
+from barworks.sources.sinks import publish_view, replace_table, switch_tables, table_root, write_version
 from barworks.schemas import MODEL_FEATURES, STAGING_COLUMNS
 from barworks.session import cut_lineage
 from barworks.sources.tables import read_table, table_path
@@ -82,6 +86,11 @@ def latest_loading_run(sources: refresh.Sources) -> int:
     return row[0]
 
 
+def _latest_run(sources: refresh.Sources) -> int:
+    """The most recent run, whether or not it landed rows."""
+    return sources.load_runs.orderBy(F.desc("started_at"), F.desc("run_id")).first()["run_id"]
+
+
 def latest_landing_micros(deliveries: DataFrame) -> int:
     return deliveries.agg(F.unix_micros(F.max("delivered_at"))).first()[0]
 
@@ -146,11 +155,12 @@ def bar_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.bar_quality_counts(_raw(spark, base_dir))
 
 
-def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+def not_null_checks(spark: SparkSession, base_dir: str, fail_on_nulls: bool = False) -> DataFrame:
     """The six key checks on layers built from the raw table.
 
-    The six-row report is logged first; the job then fails with
-    :class:`quality.KeyCheckError` when any count is above zero.
+    The six-row report is logged first.  With ``fail_on_nulls``, as in a scheduled
+    run, the job then fails with :class:`quality.KeyCheckError` when any count is
+    above zero.
     """
     report = quality.not_null_checks(_raw(spark, base_dir))
     rows = report.collect()
@@ -158,7 +168,27 @@ def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
         level = logging.WARNING if r["failures"] else logging.INFO
         LOG.log(level, "key check %s.%s failures=%d", r["model"], r["column_name"], r["failures"])
     published = spark.createDataFrame(rows, report.schema)
-    return quality.enforce_key_checks(published)
+    return quality.enforce_key_checks(published) if fail_on_nulls else published
+
+
+def clean_staging_bars(
+    spark: SparkSession,
+    base_dir: str,
+    clean_table: str = "mkt_staging.clean_bars",
+    quarantine_table: str = "mkt_staging.quarantined_bars",
+    root: str | None = None,
+) -> DataFrame:
+    """Publish the bars without faults, and the others with their reasons as a quarantine table.
+
+    Both tables are switched together.  Returns all distinct bars with their
+    reasons, which are empty for the published ones.
+    """
+    checked = cleaning.bars_with_faults(_raw(spark, base_dir))
+    folder = write_version(checked, f"{clean_table}_checked", root)
+    checked = spark.read.schema(checked.schema).parquet(folder)
+    tables = {clean_table: cleaning.clean_bars(checked), quarantine_table: checked.where("size(reasons) > 0")}
+    switch_tables(spark, {name: write_version(rows, name, root) for name, rows in tables.items()})
+    return checked
 
 
 def rows_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -365,6 +395,32 @@ def ingest_load_run(
     return refresh.ingest_load_run(s, run_id, clock_us, root=root).table
 
 
+def load_vendor_files(
+    spark,
+    base_dir,
+    folder: str,
+    bars_table: str = "mkt_raw.vendor_bars",
+    damaged_table: str = "mkt_raw.damaged_vendor_lines",
+    root: str | None = None,
+) -> DataFrame:
+    """Load the vendor text files landed in ``folder``, although some may be damaged.
+
+    Intact lines become the bars table and damaged ones, with their text, a
+    quarantine table; both are switched together.  Fails without writing when no
+    line is intact.  Returns one row per line.
+    """
+    s = _sources(spark, base_dir)
+    lines = vendor_files.read_vendor_files(spark, folder, s.deliveries, s.symbols)
+    if lines.where("NOT damaged").isEmpty():
+        raise refresh.EmptyLoadError(f"no intact line in {folder}")
+    location = write_version(lines, f"{bars_table}_lines", root)
+    lines = spark.read.schema(lines.schema).parquet(location)
+    bars = lines.where("NOT damaged").drop("damaged", "text")
+    tables = {bars_table: bars, damaged_table: lines.where("damaged").select("delivery_id", "symbol", "text")}
+    switch_tables(spark, {name: write_version(rows, name, root) for name, rows in tables.items()})
+    return lines.drop("text")
+
+
 def ingest_report(
     spark, base_dir, run_id: int | None = None, clock_us: int | None = None, root: str | None = None
 ) -> DataFrame:
@@ -374,7 +430,7 @@ def ingest_report(
     """
     s = _sources(spark, base_dir)
     if run_id is None:
-        run_id = s.load_runs.orderBy(F.desc("started_at"), F.desc("run_id")).first()["run_id"]
+        run_id = _latest_run(s)
     loaded = refresh.ingest_load_run(s, run_id, clock_us, root=root)
     requested = s.deliveries.where((F.col("run_id") == run_id) & F.col("symbol").isNotNull())
     landed = s.feed.select("delivery_id").distinct().withColumn("landed", F.lit(True))
@@ -416,21 +472,20 @@ def _versions(spark, base_dir) -> DataFrame:
     return history.feed_versions(s.feed, s.deliveries, s.symbols)
 
 
-def _merged(spark, base_dir, clock_us: int | None):
+def _merged(spark, base_dir, clock_us: int | None) -> DataFrame:
     s = _sources(spark, base_dir)
     clock_us = clock_us if clock_us is not None else latest_landing_micros(s.deliveries)
     versions = history.feed_versions(s.feed, s.deliveries, s.symbols)
     current = cut_lineage(history.current_feed_bars(versions))  # read several times
     raw = _raw(spark, base_dir)
-    merged = history.upsert_raw(raw, current, F.timestamp_micros(F.lit(clock_us)))
-    return raw, current, merged
+    return history.upsert_raw(raw, current, F.timestamp_micros(F.lit(clock_us)))
 
 
 def raw_upsert_from_deliveries(
     spark, base_dir, clock_us: int | None = None, target: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Merge every landed delivery into the raw history and publish it atomically."""
-    _, _, merged = _merged(spark, base_dir, clock_us)
+    merged = _merged(spark, base_dir, clock_us)
     name = target or "mkt_raw.stock_data_merged"
     folder = replace_table(merged, name, root, sort_within=["symbol", "date"])
     return spark.read.parquet(folder)
@@ -440,24 +495,45 @@ def delivery_corrections(spark, base_dir) -> DataFrame:
     return history.delivery_corrections(_versions(spark, base_dir))
 
 
+def merge_changes(spark, base_dir) -> DataFrame:
+    """What the merge of all deliveries would insert into the raw history or change there."""
+    return deliveries.merge_changes(_raw(spark, base_dir), history.current_feed_bars(_versions(spark, base_dir)))
+
+
+def adjusted_daily_returns(spark, base_dir) -> DataFrame:
+    """Daily returns that include dividends and splits, from the adjusted closes of all deliveries."""
+    s = _sources(spark, base_dir)
+    return deliveries.adjusted_daily_returns(s.feed, s.deliveries, s.symbols)
+
+
+def _stored_path(spark: SparkSession, table: str, base_dir: str) -> str:
+    """Where a job keeps its result for the tables under ``base_dir`` from call to call."""
+    return f"{table_root(spark, table)}/{hashlib.md5(base_dir.encode()).hexdigest()[:12]}"
+
+
 def refresh_after_upsert(
     spark, base_dir, clock_us: int | None = None, daily_path: str | None = None
 ) -> DataFrame:
-    """Daily metrics after the merge, rebuilt only for symbols whose bars changed.
+    """Daily metrics after the merge, computed only for symbols whose bars changed since the last call.
 
-    The stored daily table (bucketed by symbol under ``daily_path``) is built
-    from the raw table when absent; the refresh then rewrites only the buckets
-    of symbols the merge changed and returns the whole table.
+    The result is kept under ``daily_path``; a later call finds new, corrected and
+    removed bars by comparing each symbol's bars with those the result came from.
     """
-    import hashlib
+    path = daily_path or _stored_path(spark, "mkt_marts.daily_metrics_by_symbol", base_dir)
+    return refresh_by_symbol(path, _merged(spark, base_dir, clock_us), marts.daily_metrics)
 
-    raw, current, merged = _merged(spark, base_dir, clock_us)
-    if daily_path is None:
-        tag = hashlib.md5(f"{base_dir} {_content(raw)}".encode()).hexdigest()[:12]
-        daily_path = f"{table_root(spark, 'mkt_marts.daily_metrics_bucketed')}/{tag}"
-        history.publish_daily_refresh(spark, daily_path, raw, raw.limit(0).select("symbol"))
-    changed = history.changed_symbols(raw, current)
-    return history.publish_daily_refresh(spark, daily_path, merged, changed)
+
+def refresh_weekly_after_upsert(
+    spark, base_dir, clock_us: int | None = None, weekly_path: str | None = None
+) -> DataFrame:
+    """Weekly summaries after the merge, computed only for symbols whose bars changed since the last call.
+
+    Fails on a repeated week-boundary bar like ``weekly_summary``, and then leaves
+    the stored weeks as they were.
+    """
+    path = weekly_path or _stored_path(spark, "mkt_marts.weekly_summary_by_symbol", base_dir)
+    weekly = refresh_by_symbol(path, _merged(spark, base_dir, clock_us), lambda bars: marts.weekly_from_bars(bars, ordered=False))
+    return marts.newest_week_first(weekly)
 
 
 # ---------------------------------------------------------------- forests
@@ -475,20 +551,9 @@ def train_symbol_forests(
     return forest.train_symbol_forests(split, "close", n_trees, seed)
 
 
-def _holdout_and_models(spark, base_dir, as_of, days, seed, n_trees):
-    split = _split(spark, base_dir, as_of, days, seed)
-    models = cut_lineage(forest.train_symbol_forests(split, "close", n_trees, seed))
-    keep = ["symbol", "date", "close"] + MODEL_FEATURES
-    scored = forest.score_with_forests(models, split.where("is_test"), keep)
-    holdout = scored.select(
-        "symbol",
-        "date",
-        F.col("close").alias("actual"),
-        "predicted",
-        (F.col("predicted") - F.col("close")).alias("error"),
-        *MODEL_FEATURES,
-    )
-    return holdout, models
+def _forecasts(spark, base_dir, as_of, days, seed, n_trees) -> SymbolForecasts:
+    raw = _raw(spark, base_dir)
+    return SymbolForecasts.train(raw, _as_of(raw, as_of), days, seed, n_trees)
 
 
 def forest_training_report(
@@ -514,7 +579,7 @@ def forest_holdout(
     spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES
 ) -> DataFrame:
     """Each symbol's test rows scored by its forest: actual, predicted, error, features."""
-    return _holdout_and_models(spark, base_dir, as_of, days, seed, n_trees)[0]
+    return _forecasts(spark, base_dir, as_of, days, seed, n_trees).holdout()
 
 
 def forest_error_metrics(
@@ -531,20 +596,7 @@ def forest_forecast(
     spark, base_dir, as_of=None, days=DEFAULT_DAYS, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES
 ) -> DataFrame:
     """Each forest scores its symbol's latest complete feature row, dated the next trading day."""
-    split = _split(spark, base_dir, as_of, days, seed)
-    models = cut_lineage(forest.train_symbol_forests(split, "close", n_trees, seed))
-    latest = features.latest_features(prepare_features(spark, base_dir, as_of, days))
-    scored = forest.score_with_forests(models, latest, ["symbol", "date", "close"])
-    deltas = evaluation.forecast_deltas(scored, F.col("predicted"))
-    return deltas.select(
-        "symbol",
-        "last_date",
-        cal.next_trading_day(F.col("last_date")).alias("next_date"),
-        "predicted_close",
-        "last_close",
-        "predicted_change",
-        "predicted_pct",
-    )
+    return _forecasts(spark, base_dir, as_of, days, seed, n_trees).forecast()
 
 
 def price_predictions(
@@ -552,16 +604,8 @@ def price_predictions(
     n_trees=forest.DEFAULT_TREES, table: str = "mkt_ml.price_predictions", root: str | None = None,
 ) -> DataFrame:
     """Replace the predictions table with the forest forecast under its declared names."""
-    forecast = forest_forecast(spark, base_dir, as_of, days, seed, n_trees)
-    out = forecast.select(
-        "symbol",
-        F.col("next_date").alias("prediction_date"),
-        "predicted_close",
-        F.col("last_close").alias("current_close"),
-        "predicted_change",
-        F.col("predicted_pct").alias("predicted_change_pct"),
-    )
-    return spark.read.parquet(replace_table(out, table, root))
+    predictions = as_predictions(forest_forecast(spark, base_dir, as_of, days, seed, n_trees))
+    return spark.read.parquet(replace_table(predictions, table, root))
 
 
 def model_metrics(
@@ -571,15 +615,24 @@ def model_metrics(
     """Replace the model-metrics table with each forest's MSE and R squared."""
     raw = _raw(spark, base_dir)
     as_of = _as_of(raw, as_of)
-    metrics = forest_error_metrics(spark, base_dir, as_of, days, seed, n_trees)
-    out = metrics.select(
-        "symbol",
-        "mse",
-        "r2",
-        F.lit("random_forest").alias("model_type"),
-        features.date_lit(as_of).alias("training_date"),
-    )
-    return spark.read.parquet(replace_table(out, table, root))
+    holdout = forest_holdout(spark, base_dir, as_of, days, seed, n_trees)
+    return spark.read.parquet(replace_table(as_model_metrics(holdout, as_of), table, root))
+
+
+def ingest_and_forecast(
+    spark, base_dir, run_id: int | None = None, days=DEFAULT_DAYS, seed=DEFAULT_SEED,
+    n_trees=forest.DEFAULT_TREES, root: str | None = None,
+) -> DataFrame:
+    """Load one run (default: the latest) and publish its bars, forecasts and model metrics together."""
+    s = _sources(spark, base_dir)
+    run_id = run_id if run_id is not None else _latest_run(s)
+    return forecast.ingest_and_forecast(s, run_id, days, seed, n_trees, root)
+
+
+def forest_backtest(spark, base_dir, seed=DEFAULT_SEED, n_trees=forest.DEFAULT_TREES) -> DataFrame:
+    """How each symbol's forest, trained on one year, predicts the next year's closes."""
+    bars = _raw(spark, base_dir).where("date IS NOT NULL")
+    return forest.walk_forward_test(features.next_close_features(bars), n_trees, seed)
 
 
 def forest_horizon_one(
@@ -662,8 +715,6 @@ def replay_runs(spark, base_dir, out_dir: str | None = None, runs_per_chunk: int
     checkpoint area for just this content of the tables), so a stopped replay
     resumes with the next run, and one after late deliveries starts over.
     """
-    import hashlib
-
     from barworks.plans import replay
     from barworks.session import checkpoint_dir
 

@@ -104,7 +104,12 @@ def prepare_features(raw: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFra
 
 def horizon_one_features(raw: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFrame:
     """Features labelled with the next bar's close (no target leakage)."""
-    lags = _with_lags(trailing_history(raw.where("symbol IS NOT NULL"), as_of, days), lead_close=True)
+    return next_close_features(trailing_history(raw, as_of, days))
+
+
+def next_close_features(bars: DataFrame) -> DataFrame:
+    """Complete feature rows of all ``bars``, labelled with the next bar's close."""
+    lags = _with_lags(bars.where("symbol IS NOT NULL"), lead_close=True)
     lags = lags.dropna(how="any", subset=LAG_COLUMNS + ["next_close"])
     return add_change_features(lags).select(*FEATURE_COLUMNS, "next_close")
 
@@ -152,22 +157,19 @@ def latest_features(features: DataFrame) -> DataFrame:
 def write_features_csv(features: DataFrame, path: str) -> DataFrame:
     """Write features as delimited text with one header row and no index column.
 
-    Returns the rows read back from the written files with the declared types.
+    NULL is an empty field and an empty symbol a pair of quotes; quoted symbols
+    may hold commas, quotes and line breaks.  Returns the rows read back from the
+    written files with the declared types.
     """
-    (
-        features.select(*FEATURE_COLUMNS)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return (
-        features.sparkSession.read.schema(features.select(*FEATURE_COLUMNS).schema)
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    features = features.select(*FEATURE_COLUMNS)
+    options = {
+        "header": True,
+        "dateFormat": "yyyy-MM-dd",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    features.write.mode("overwrite").options(**options, nullValue="", emptyValue='""').csv(path)
+    # The reader turns an empty field into this mark and only the mark into NULL, so quoted empty texts stay.
+    reader = features.sparkSession.read.schema(features.schema).options(**options, nullValue="\0", multiLine=True)
+    return reader.csv(path)

@@ -1,4 +1,4 @@
-"""Raw-history maintenance: merge deliveries, find corrections, refresh changed symbols.
+"""Raw-history maintenance: merge deliveries and find corrections.
 
 Vendors re-deliver the same (symbol, trading day) in later runs, sometimes
 with corrected values.  The merge keeps, per key, the bar from the newest
@@ -9,14 +9,10 @@ run collapses before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barworks.functions.expressions import nan_to_null
-from barworks.operators.marts import daily_metrics
-from barworks.schemas import DAILY_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS
-from barworks.session import cut_lineage
+from barworks.schemas import RAW_COLUMNS
 from barworks.sources.feeds import conform_feed, utc_date
 
 BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -79,75 +75,3 @@ def delivery_corrections(versions: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") >= 2)
     )
-
-
-def changed_symbols(raw: DataFrame, current: DataFrame) -> DataFrame:
-    """Symbols whose bars the merge changes.
-
-    A feed bar changes its symbol when the raw table has no row at its key, more
-    than one, or one whose staging values differ (NULL-safe).
-    """
-    values = [c for c in STAGING_COLUMNS if c not in ("symbol", "date")]
-    left = current.select("symbol", "date", *[F.col(c).alias(f"_new_{c}") for c in values])
-    right = raw.select("symbol", "date", *values, F.lit(True).alias("_in_raw"))
-    pairs = left.join(right, ["symbol", "date"], "left")
-    same = F.lit(True)
-    for c in values:
-        old = F.col(c) if c == "volume" else nan_to_null(F.col(c))
-        same = same & old.eqNullSafe(F.col(f"_new_{c}"))
-    per_key = pairs.groupBy("symbol", "date").agg(
-        F.count("_in_raw").alias("_raw_rows"),
-        F.bool_and(same).alias("_all_same"),
-    )
-    return (
-        per_key.where((F.col("_raw_rows") != 1) | ~F.col("_all_same"))
-        .select("symbol")
-        .distinct()
-    )
-
-
-DAILY_BUCKETS = 64
-
-
-def symbol_bucket(buckets: int = DAILY_BUCKETS):
-    """Stable bucket of a symbol; the stored daily table is partitioned by it."""
-    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
-
-
-def publish_daily_refresh(
-    spark, path: str, merged: DataFrame, changed: DataFrame, buckets: int = DAILY_BUCKETS
-) -> DataFrame:
-    """Rewrite only the buckets of the stored daily table that hold changed symbols.
-
-    The first call (no table at ``path``) builds the table in full.  Later calls
-    rebuild the changed symbols' series, keep the unchanged symbols of the same
-    buckets, and overwrite just those bucket partitions (dynamic overwrite).
-    Returns the whole stored table.
-    """
-    def write(df: DataFrame) -> None:
-        (
-            df.withColumn("bucket", symbol_bucket(buckets))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
-
-    try:
-        previous = spark.read.parquet(path)
-    except AnalysisException:
-        write(daily_metrics(merged))
-        return spark.read.parquet(path).drop("bucket")
-    changed = cut_lineage(changed.withColumn("bucket", symbol_bucket(buckets)))
-    touched = changed.select("bucket").distinct()
-    kept = (
-        previous.join(F.broadcast(touched), "bucket", "left_semi")
-        .join(changed.select("symbol"), "symbol", "left_anti")
-        .drop("bucket")
-    )
-    rebuilt = daily_metrics(merged.join(changed.select("symbol"), "symbol", "left_semi"))
-    staged = kept.select(*DAILY_COLUMNS).unionByName(rebuilt.select(*DAILY_COLUMNS))
-    # Materialize in the shared checkpoint folder before overwriting the
-    # partitions the kept rows were read from.
-    write(cut_lineage(staged))
-    return spark.read.parquet(path).drop("bucket")

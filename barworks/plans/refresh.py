@@ -33,6 +33,7 @@ class LoadResult:
     report: DataFrame
     skipped: DataFrame
     location: str
+    target: str
 
 
 @dataclass
@@ -77,13 +78,6 @@ def stamp(bars: DataFrame, clock: F.Column) -> DataFrame:
     ).select(*RAW_COLUMNS)
 
 
-def run_bars(sources: Sources, run_id: int, clock_us: int | None = None) -> DataFrame:
-    """The raw-table rows one run loads, stamped with ``clock_us`` (default: run start)."""
-    started_us, _ = _run_info(sources, run_id)
-    clock = F.timestamp_micros(F.lit(clock_us if clock_us is not None else started_us))
-    return stamp(conform_feed(_run_feed(sources, run_id), sources.symbols), clock)
-
-
 def ingest_load_run(
     sources: Sources,
     run_id: int,
@@ -96,6 +90,19 @@ def ingest_load_run(
     Raises :class:`EmptyLoadError` when the run yields no rows; the previous
     table then stays as it was.
     """
+    loaded = write_load(sources, run_id, clock_us, target, root)
+    point_table(loaded.table.sparkSession, loaded.target, loaded.location)
+    return loaded
+
+
+def write_load(
+    sources: Sources,
+    run_id: int,
+    clock_us: int | None = None,
+    target: str | None = None,
+    root: str | None = None,
+) -> LoadResult:
+    """Write the raw table that one run loads as a new version, not yet published."""
     started_us, run_target = _run_info(sources, run_id)
     target = target or run_target
     clock_value = clock_us if clock_us is not None else started_us
@@ -115,7 +122,6 @@ def ingest_load_run(
     folder = new_version_folder(spark, target, root)
     observed.write.mode("overwrite").parquet(folder)
     metrics = seen.get
-    point_table(spark, target, folder)
 
     report = spark.createDataFrame(
         [
@@ -140,6 +146,7 @@ def ingest_load_run(
         report=report,
         skipped=skipped,
         location=folder,
+        target=target,
     )
 
 
@@ -207,7 +214,7 @@ __all__ = [
     "full_refresh",
     "ingest_load_run",
     "publish_layers",
-    "run_bars",
+    "write_load",
     "stamp",
     "staging_bars",
 ]

@@ -79,5 +79,35 @@ def publish_view(spark: SparkSession, name: str, sql_body: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {sql_body}")
 
 
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
+def write_version(df: DataFrame, name: str, root: str | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` without switching the table to it."""
+    folder = new_version_folder(df.sparkSession, name, root)
+    df.write.parquet(folder)
+    return folder
+
+
+def switch_tables(spark: SparkSession, folders: dict[str, str]) -> None:
+    """Point several tables at new version folders, all or none of them.
+
+    Should one switch fail, the tables already switched go back to what they
+    were before.
+    """
+    before: dict[str, str | None] = {}
+    try:
+        for name, folder in folders.items():
+            exists = spark.catalog.tableExists(name)
+            before[name] = table_location(spark, name) if exists else None
+            point_table(spark, name, folder)
+    except Exception:
+        for name, folder in before.items():
+            if folder is not None:
+                point_table(spark, name, folder)
+            elif spark.catalog.tableExists(name):
+                spark.sql(f"DROP TABLE {_quote(name)}")
+        raise
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The version folder that table ``name`` points at."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barworks import jobs
 from barworks.operators import forest, history, marts
+from barworks.plans.by_symbol import refresh_by_symbol
 from barworks.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -141,14 +142,12 @@ def refresh_sources_subset(s, run_ids):
 
 
 def test_refresh_after_upsert_equals_full_recompute(spark, base, scratch):
-    path = f"{scratch}/daily-bucketed"
-    got = jobs.refresh_after_upsert(spark, base, daily_path=path)
-    raw, current, merged = jobs._merged(spark, base, None)
+    merged = jobs.raw_upsert_from_deliveries(spark, base)
+    got = jobs.refresh_after_upsert(spark, base, daily_path=f"{scratch}/daily")
     # No stored table yet: the first call built it in full from the merged bars.
     assert_same_rows(got, _as_result(marts.daily_metrics(merged).select(*got.columns)))
     # Start from the raw-based table, then refresh only the changed symbols.
-    path2 = f"{scratch}/daily-bucketed-2"
-    history.publish_daily_refresh(spark, path2, raw, raw.limit(0).select("symbol"))
-    changed = history.changed_symbols(raw, current)
-    refreshed = history.publish_daily_refresh(spark, path2, merged, changed)
+    path = f"{scratch}/daily-from-raw"
+    refresh_by_symbol(path, read_table(spark, base, "raw_bars"), marts.daily_metrics)
+    refreshed = jobs.refresh_after_upsert(spark, base, daily_path=path)
     assert_same_rows(refreshed, _as_result(marts.daily_metrics(merged).select(*refreshed.columns)))
