@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from barworks.llm.byte_pairs import shared_encoder, text_groups
 from barworks.llm.storage import keep
 
+#: Share of a length's pieces that one round of the solver may cover.
+STEP = 0.25
 #: Pieces of one length that are ranked in one task.
 RANKED_ROWS = 50_000
 
@@ -55,30 +57,41 @@ def _pattern(pick: np.ndarray, first: int, room: int) -> Counter:
     return pattern
 
 
-def _fractional_patterns(counts: np.ndarray, capacity: int, rounds: int) -> dict[tuple, float]:
-    """Patterns and how often to use them, by multiplicative weights."""
+def _fractional_patterns(counts: np.ndarray, capacity: int) -> Iterator[tuple[dict[tuple, float], float]]:
+    """Patterns with how often to use them, and a bound that no plan can beat, after each round.
+
+    A round prices every length, finds the most valuable patterns at these prices
+    and uses them a little more.  Lengths that are covered better than others
+    then lose value.  No length is covered by more than ``STEP`` of its pieces in
+    one round, or prices would swing.  By linear-programming duality, the value
+    of all pieces over that of the best pattern is a lower bound.
+    """
     present = np.flatnonzero(counts)
-    if not len(present):
-        return {}
+    pieces = counts[present]
     values = np.where(counts > 0, np.arange(capacity + 1) / capacity, -1.0)
     use: dict[tuple, float] = {}
     covered = np.zeros(capacity + 1)
-    for _ in range(rounds):
+    bound = 0.0
+    while len(present):
         best, pick = _knapsack(values, capacity)
+        bound = max(bound, float(values[present] @ pieces / best[capacity]))
         worth = values[present] + best[capacity - present]
-        gained = np.zeros(capacity + 1)
+        found = {}
+        crowd = np.zeros(capacity + 1)
         for length in present[worth >= 0.995 * best[capacity]].tolist():
             pattern = _pattern(pick, length, capacity - length)
-            amount = min(counts[part] / times for part, times in pattern.items()) / 4
-            key = tuple(sorted(pattern.items(), reverse=True))
-            use[key] = use.get(key, 0.0) + amount
+            amount = min(counts[part] / times for part, times in pattern.items())
+            found[tuple(sorted(pattern.items(), reverse=True))] = amount
             for part, times in pattern.items():
-                gained[part] += amount * times
-        covered += gained
-        share = covered[present] / counts[present]
-        values[present] = present / capacity * np.exp(-0.05 * (share - share.mean()).clip(-5, 5))
-    fullest = max(1.0, float(np.median(covered[present] / counts[present])))
-    return {pattern: amount / fullest for pattern, amount in use.items()}
+                crowd[part] += amount * times / counts[part]
+        for pattern, amount in found.items():
+            amount *= STEP / max(1.0, *(crowd[part] for part, _ in pattern))
+            use[pattern] = use.get(pattern, 0.0) + amount
+            for part, times in pattern:
+                covered[part] += amount * times
+        share = covered[present] / pieces
+        values[present] = present / capacity * np.exp(share.mean() - share)
+        yield {pattern: amount / share.mean() for pattern, amount in use.items()}, bound
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple, int]]:
@@ -111,18 +124,10 @@ def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple, int]]:
     return [entry for entries in open_by_room.values() for entry in entries]
 
 
-def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 30) -> list[tuple[tuple, int]]:
-    """Patterns, as pairs of length and number, and how many sequences follow each.
-
-    ``counts[n]`` is the number of pieces of length ``n``, up to ``capacity``.
-    """
-    left = counts.astype(np.int64).copy()
-    plan = [(((capacity, 1),), int(left[capacity]))] if left[capacity] else []
-    left[capacity] = 0
-    patterns = _fractional_patterns(left, capacity, rounds)
+def _rounded(patterns: dict[tuple, float], counts: np.ndarray, capacity: int) -> list[tuple[tuple, int]]:
+    """Use each pattern a whole number of times, and place what is left by best fit."""
+    left, plan = counts.copy(), []
     for pattern, amount in sorted(patterns.items(), key=lambda entry: (-entry[1], entry[0])):
-        if sum(length * times for length, times in pattern) < capacity:
-            continue  # best fit may do better with these
         times = min(int(amount), *(int(left[length]) // many for length, many in pattern))
         if times > 0:
             plan.append((pattern, times))
@@ -131,6 +136,32 @@ def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 30) -> list[
     return plan + _best_fit(left, capacity)
 
 
+def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 128, gap: float = 0.001) -> list[tuple[tuple, int]]:
+    """Patterns, as pairs of length and number, and how many sequences follow each.
+
+    ``counts[n]`` is the number of pieces of length ``n``, up to ``capacity``.
+    The linear program is solved until a plan needs at most ``gap`` more
+    sequences than the bound that no plan can beat, or for ``rounds`` rounds.
+    Plans are made after 1, 2, 4, 8 and so on of them, and the best one is kept,
+    so more rounds never give more sequences.
+    """
+    counts = counts.astype(np.int64)
+    full = [(((capacity, 1),), int(counts[capacity]))] if counts[capacity] else []
+    counts[capacity] = 0
+    least = -(-int(counts @ np.arange(capacity + 1)) // capacity)
+    best: list[tuple[tuple, int]] = []
+    size = np.inf
+    for number, (patterns, bound) in enumerate(_fractional_patterns(counts, capacity), 1):
+        least = max(least, int(np.ceil(bound - 1e-6)))
+        if number & (number - 1) == 0:
+            plan = _rounded(patterns, counts, capacity)
+            if sum(times for _, times in plan) < size:
+                best, size = plan, sum(times for _, times in plan)
+        if number >= rounds or size <= least * (1 + gap):
+            break
+    return full + best
+
+
 def _places(plan: list[tuple[tuple, int]]) -> np.ndarray:
     """Rows of length, first rank, first sequence and offset: ranks from there on fill consecutive sequences."""
     rows, used, sequence = [], Counter(), 0
