@@ -656,55 +656,39 @@ def forest_horizon_one(
 # ---------------------------------------------------------------- streams
 
 
-def _upsert_folders(spark, base_dir, out_dir):
-    if out_dir:
-        return feed_stream.StreamFolders(out_dir)
-    return feed_stream.default_folders(spark, "feed_upsert", base_dir)
-
-
-def _run_upsert(spark, base_dir, out_dir) -> feed_stream.StreamFolders:
-    folders = _upsert_folders(spark, base_dir, out_dir)
-    folder, pattern = feed_stream.table_files(spark, base_dir, "feed_bars")
-    feed_stream.run_upsert_stream(
-        spark,
-        folder,
-        read_table(spark, base_dir, "deliveries"),
-        read_table(spark, base_dir, "symbols"),
-        folders,
-        file_pattern=pattern,
-    )
-    return folders
+def _watched_feed(spark, base_dir, name: str, out_dir: str | None):
+    """The feed files to watch, their pattern, and the folders that stream ``name`` keeps for them."""
+    folder, pattern, version = feed_stream.table_files(spark, base_dir, "feed_bars")
+    root = out_dir or feed_stream.default_folders(spark, name, base_dir).root
+    return folder, pattern, feed_stream.StreamFolders(f"{root}/{version}".rstrip("/"))
+
+
+def _streamed_bars(spark, base_dir, out_dir) -> tuple[DataFrame, feed_stream.StreamFolders]:
+    folder, pattern, folders = _watched_feed(spark, base_dir, "feed_log", out_dir)
+    feed_stream.run_landing_stream(spark, folder, folders, pattern)
+    s = _sources(spark, base_dir)
+    return feed_stream.current_bars(spark, folders, s.deliveries, s.symbols), folders
 
 
 def feed_stream_upsert(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """Stream landed feed rows into one current bar per symbol and trading day."""
-    return feed_stream.current_bars(spark, _run_upsert(spark, base_dir, out_dir))
+    return _streamed_bars(spark, base_dir, out_dir)[0]
 
 
 def stream_daily_metrics(spark, base_dir, out_dir: str | None = None) -> DataFrame:
-    """Daily metrics kept current by the upsert stream."""
-    return feed_stream.current_daily(spark, _run_upsert(spark, base_dir, out_dir))
+    """Daily metrics of the streamed bars, kept current for the symbols that change."""
+    return feed_stream.current_daily(*_streamed_bars(spark, base_dir, out_dir))
 
 
 def stream_weekly_summary(spark, base_dir, out_dir: str | None = None) -> DataFrame:
-    """Weekly summaries kept current by the upsert stream."""
-    return feed_stream.current_weekly(spark, _run_upsert(spark, base_dir, out_dir))
+    """Weekly summaries of the streamed bars, kept current for the symbols that change."""
+    return feed_stream.current_weekly(*_streamed_bars(spark, base_dir, out_dir))
 
 
 def stream_load_monitor(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """Per-run row and validation counts kept current as feed rows stream in."""
-    folders = (
-        feed_stream.StreamFolders(out_dir)
-        if out_dir
-        else feed_stream.default_folders(spark, "feed_monitor", base_dir)
-    )
-    folder, pattern = feed_stream.table_files(spark, base_dir, "feed_bars")
-    feed_stream.run_monitor_stream(
-        spark,
-        folder,
-        folders,
-        file_pattern=pattern,
-    )
+    folder, pattern, folders = _watched_feed(spark, base_dir, "feed_monitor", out_dir)
+    feed_stream.run_monitor_stream(spark, folder, folders, file_pattern=pattern)
     return feed_stream.current_monitor(spark, folders, read_table(spark, base_dir, "deliveries"))
 
 

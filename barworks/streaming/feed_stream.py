@@ -1,19 +1,17 @@
 """Landed vendor rows as a stream: current bars, load monitoring, live daily and weekly.
 
-``upsert_stream`` reads landed feed files with an explicit schema and keeps one
-current bar per (symbol, trading day) in the state store: ``max_by`` over
-(delivered_at, delivery_id) picks the newest delivery whatever order files
-arrive in, and a re-landed copy leaves the state unchanged.  Each micro-batch
-(update mode) carries only the keys it changed; ``foreachBatch`` appends them
-to a log partitioned by batch id and recomputes daily metrics and weekly
-summaries for just the symbols the batch touched, since a late or corrected
-bar moves its own row and the rows after it.
-
-Every write of a batch goes to a folder named by its batch id and replaces
-that folder, so a batch retried after a failure overwrites its own output;
-with the checkpoint this makes restarts lossless and free of double counts.
-The current tables are views over the logs: per key (or per symbol) the rows
-of the latest batch.
+The landing stream copies new feed files, read with an explicit schema, into a
+log of vendor rows.  Each batch has a folder of its own there, named by its batch
+id, so a batch retried after a failure replaces its own rows; with the checkpoint
+this makes restarts lossless and free of double counts.
+
+Which delivery of a bar counts is decided when the log is read, by the delivery
+records known then: a record may land after its rows.  Daily and weekly layers
+are kept per symbol and computed again only for symbols whose bars changed.
+
+A table that is a single file may be replaced by a fuller one under the same
+name.  The file source would skip it as known, so each version of such a file
+has folders of its own.
 """
 
 from __future__ import annotations
@@ -24,15 +22,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.functions.expressions import nan_to_null
+from barworks.operators.history import current_feed_bars, feed_versions
 from barworks.operators.marts import daily_metrics, weekly_summary
 from barworks.operators.quality import validation_counts
-from barworks.schemas import DAILY_COLUMNS, FEED_BARS, STAGING_COLUMNS, WEEKLY_COLUMNS
+from barworks.plans.by_symbol import refresh_by_symbol
+from barworks.schemas import FEED_BARS
 from barworks.session import checkpoint_dir
-from barworks.sources.feeds import local_date
 
-BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
-CURRENT_BAR_COLUMNS = ["symbol", "date", *BAR_VALUES, "delivery_id"]
 
 
 @dataclass
@@ -69,14 +65,18 @@ def default_folders(spark: SparkSession, name: str, source: str) -> StreamFolder
     return StreamFolders(f"{checkpoint_dir(spark)}/streams/{name}-{tag}")
 
 
-def table_files(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str]:
-    """The folder and file pattern to watch for ``table``, be it one file or a folder of files."""
+def table_files(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str, str]:
+    """The folder and file pattern to watch for ``table``, be it one file or a folder of files.
+
+    For one file, the third value names its present version; else it is empty.
+    """
     name = f"{table}.parquet"
     path = f"{base_dir.rstrip('/')}/{name}"
-    row = spark.read.parquet(path).select(F.input_file_name()).first()
-    if row is None or row[0].endswith(f"/{name}"):
-        return base_dir, name
-    return path, "*.parquet"
+    file = spark.read.parquet(path).select("_metadata.*").first()
+    if file is None or file["file_path"].endswith(f"/{name}"):
+        version = "" if file is None else f"{file['file_modification_time']} {file['file_size']}"
+        return base_dir, name, hashlib.md5(version.encode()).hexdigest()[:12]
+    return path, "*.parquet", ""
 
 
 def read_feed_stream(
@@ -89,97 +89,41 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
-def conformed_stream(feed: DataFrame, deliveries: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Stream rows with their exchange-local date and their delivery's landing time.
-
-    Static dimensions join the stream.
-    Rows whose delivery record has not arrived are kept and count as oldest.
-    """
-    spark = feed.sparkSession
-    zones = symbols.select("symbol", "tz").dropDuplicates(["symbol"])
-    landed = deliveries.where(F.col("status") == "ok").select("delivery_id", "delivered_at")
-    rows = feed.join(landed, "delivery_id", "left").join(zones, "symbol", "left")
-    return rows.select(
-        "delivery_id",
-        "row_num",
-        "symbol",
-        local_date(F.col("bar_ts"), F.col("tz"), spark).alias("date"),
-        *[nan_to_null(F.col(c)).alias(c) for c in ("open", "high", "low", "close", "adj_close")],
-        "volume",
-        "delivered_at",
-    ).where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-
-
-def current_bars_stream(conformed: DataFrame) -> DataFrame:
-    """Streaming aggregate: the newest delivery's bar per (symbol, date)."""
-    newest = F.max_by(
-        F.struct(*[F.col(c) for c in BAR_VALUES + ["delivery_id"]]),
-        F.struct("delivered_at", "delivery_id"),
-    )
-    return conformed.groupBy("symbol", "date").agg(newest.alias("bar")).select(
-        "symbol", "date", *[F.col(f"bar.{c}").alias(c) for c in BAR_VALUES + ["delivery_id"]]
-    )
-
-
 def _latest_per_key(log: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     row = F.struct(*[F.col(c) for c in columns])
     return log.groupBy(*keys).agg(F.max_by(row, "batch_id").alias("r")).select("r.*")
 
 
-def current_bars(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """One row per (symbol, date): the values of the latest batch that changed it."""
-    return _latest_per_key(spark.read.parquet(folders.bars), ["symbol", "date"], CURRENT_BAR_COLUMNS)
-
-
-def _latest_per_symbol(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    log = spark.read.parquet(path)
-    last = log.groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(last, ["symbol", "batch_id"], "left_semi").select(*columns)
+def current_bars(spark: SparkSession, folders: StreamFolders, deliveries: DataFrame, symbols: DataFrame) -> DataFrame:
+    """One row per (symbol, date) of the log: the values of the delivery that landed last."""
+    log = spark.read.schema(FEED_BARS).parquet(folders.bars)
+    return current_feed_bars(feed_versions(log, deliveries, symbols))
 
 
-def current_daily(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return _latest_per_symbol(spark, folders.daily, DAILY_COLUMNS)
+def current_daily(bars: DataFrame, folders: StreamFolders) -> DataFrame:
+    return refresh_by_symbol(folders.daily, bars, daily_metrics)
 
 
-def current_weekly(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return _latest_per_symbol(spark, folders.weekly, WEEKLY_COLUMNS)
+def current_weekly(bars: DataFrame, folders: StreamFolders) -> DataFrame:
+    return refresh_by_symbol(folders.weekly, bars, lambda rows: weekly_summary(daily_metrics(rows), ordered=False))
 
 
-def _refresh_batch(folders: StreamFolders, layers: bool):
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.select(*CURRENT_BAR_COLUMNS)
-        changed.write.mode("overwrite").parquet(f"{folders.bars}/batch_id={batch_id}")
-        if not layers:
-            return
-        touched = changed.select("symbol").distinct()
-        bars = current_bars(spark, folders).join(touched, "symbol", "left_semi")
-        daily = daily_metrics(bars.select(*STAGING_COLUMNS))
-        daily.write.mode("overwrite").parquet(f"{folders.daily}/batch_id={batch_id}")
-        daily_now = spark.read.parquet(f"{folders.daily}/batch_id={batch_id}")
-        weekly = weekly_summary(daily_now, ordered=False)
-        weekly.write.mode("overwrite").parquet(f"{folders.weekly}/batch_id={batch_id}")
-
-    return handle
-
-
-def run_upsert_stream(
+def run_landing_stream(
     spark: SparkSession,
     feed_path: str,
-    deliveries: DataFrame,
-    symbols: DataFrame,
     folders: StreamFolders,
-    layers: bool = True,
     file_pattern: str = "*.parquet",
     max_files: int | None = None,
 ) -> None:
-    """Process every landed file not yet seen, then stop (``availableNow``)."""
-    feed = read_feed_stream(spark, feed_path, file_pattern, max_files)
-    stream = current_bars_stream(conformed_stream(feed, deliveries, symbols))
+    """Log the rows of every landed file not yet seen, then stop (``availableNow``)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folders.bars}/batch_id={batch_id}")
+
     query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(_refresh_batch(folders, layers))
+        read_feed_stream(spark, feed_path, file_pattern, max_files)
+        .writeStream.option("checkpointLocation", folders.checkpoint)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -237,6 +181,6 @@ __all__ = [
     "current_weekly",
     "default_folders",
     "run_monitor_stream",
-    "run_upsert_stream",
+    "run_landing_stream",
     "table_files",
 ]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barworks import jobs
 from barworks.operators import features, marts
 from barworks.operators.cleaning import bars_with_faults, clean_bars
+from barworks.operators.history import current_feed_bars, feed_versions
 from barworks.plans import forecast
 from barworks.plans.by_symbol import refresh_by_symbol
 from barworks.plans.refresh import EmptyLoadError
@@ -165,3 +166,32 @@ def test_features_survive_the_way_through_text_files(spark, scratch):
     back = features.write_features_csv(table, f"{scratch}/features-csv")
     assert back.columns == FEATURE_COLUMNS
     assert rows_of(back) == rows_of(table)
+
+
+def test_streams_follow_late_records_and_replaced_files(spark, base, scratch):
+    folder = f"{scratch}/late"
+    for name in ("symbols", "load_runs"):
+        jobs.read_table(spark, base, name).write.parquet(f"{folder}/{name}.parquet")
+    feed, records = (jobs.read_table(spark, base, name).toPandas() for name in ("feed_bars", "deliveries"))
+    newest = records.sort_values("delivered_at").query("status == 'ok'")["delivery_id"].iloc[-1]
+
+    def put(name, rows):
+        # One file, not a folder, as some tables are stored.
+        rows.to_parquet(f"{folder}/{name}.parquet", coerce_timestamps="us")
+        spark.catalog.clearCache()
+
+    def check():
+        s = jobs._sources(spark, folder)
+        batch = current_feed_bars(feed_versions(s.feed, s.deliveries, s.symbols))
+        assert rows_of(jobs.feed_stream_upsert(spark, folder)) == rows_of(batch)
+        assert rows_of(jobs.stream_daily_metrics(spark, folder)) == rows_of(marts.daily_metrics(batch))
+        counts = {row.run_id: row["rows"] for row in jobs.stream_load_monitor(spark, folder).collect()}
+        assert counts == {row.run_id: row["rows"] for row in jobs.approx_symbols_per_run(spark, folder).collect()}
+
+    put("feed_bars", feed[feed["delivery_id"] % 2 == newest % 2])
+    put("deliveries", records[records["delivery_id"] != newest])
+    check()
+    put("deliveries", records)
+    check()
+    put("feed_bars", feed)
+    check()
