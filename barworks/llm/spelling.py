@@ -5,8 +5,9 @@ into the other.  That is so exactly if their common prefix and common suffix
 together reach the longer word's length less one.  Both are measured on
 matrices of padded code points, for whole blocks of words at once.
 
-One of the two, prefix or suffix, then covers at least half of the longer word.
-So only words with a common beginning or ending of that length are compared.
+The longer word is cut into four parts.  The edit lies in one of them, so near
+words agree in all letters before that part and in all after it, and only words
+that do are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from barworks.llm.tiles import block_pairs, deal, to_compare, whole_tiles
 
 #: Runs of A-Z, a-z and U+00C0 to U+00FF, in UTF-8.
 LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+")
+PARTS = 4
 #: Code points compared at a time.
 CELLS = 1 << 20
 
@@ -57,22 +59,22 @@ def count_words(docs: DataFrame, shortest: int = 7, least: int = 2) -> DataFrame
 
 
 def _with_keys(words: DataFrame) -> DataFrame:
-    """The beginning and the ending that a word shares with any near one.
+    """What a word shares with near ones whose edit lies in each of the parts.
 
     ``longer`` is the length of the longer word of a pair: the word's own, or one more.
     """
     lengths = F.explode(F.array(F.length("word"), F.length("word") + 1)).alias("longer")
-    halves = words.select("word", "n", lengths).withColumn("half", F.expr("longer div 2").cast("int"))
-    sides = halves.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("prefix"))
-    part = F.when(F.col("prefix"), F.expr("left(word, half)")).otherwise(F.expr("right(word, half)"))
-    return sides.select("word", "n", "longer", "prefix", F.xxhash64("longer", "prefix", part).alias("key"))
+    parts = words.select("word", "n", lengths).select("*", F.explode(F.array(*map(F.lit, range(PARTS)))).alias("part"))
+    before = F.expr(f"left(word, int(longer * part div {PARTS}))")
+    after = F.expr(f"right(word, int(longer - longer * (part + 1) div {PARTS}))")
+    return parts.withColumn("key", F.xxhash64("longer", "part", before, after))
 
 
 def _common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of each two rows of code points."""
-    same = np.zeros((len(left), len(right), left.shape[1] + 1), bool)
-    np.equal(left[:, None], right[None], out=same[:, :, :-1])
-    return same.argmin(axis=2)
+    """Length of the common beginning of the code points in each row of both."""
+    same = np.zeros((len(left), left.shape[1] + 1), bool)
+    np.equal(left, right, out=same[:, :-1])
+    return same.argmin(axis=1)
 
 
 def _code_points(words: list[str], width: int) -> np.ndarray:
@@ -81,26 +83,24 @@ def _code_points(words: list[str], width: int) -> np.ndarray:
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Near words of each tile; a pair with a long common prefix is reported for that only."""
+    """Near words of each tile; a pair is reported for the first part that its edit can lie in."""
     for batch in whole_tiles(batches):
         widths = batch.column("longer").to_numpy()
         for width in np.unique(widths).tolist():
             rows = batch.filter(pa.array(widths == width))
             words = rows.column("word").to_pylist()
             tiles, counts = rows.column("tile").to_numpy(), rows.column("n").to_numpy()
-            by_prefix = rows.column("prefix").to_numpy(zero_copy_only=False)
+            start_of_part = width * rows.column("part").to_numpy() // PARTS
             full = np.fromiter(map(len, words), np.int64, len(words)) == width
             forward, backward = _code_points(words, width), _code_points([word[::-1] for word in words], width)
             found: tuple[list, list] = ([], [])
             for left, right in block_pairs(tiles, max(1, min(128, int((CELLS / width) ** 0.5)))):
-                wanted = to_compare(rows, left, right) & (full[left, None] | full[None, right])
-                if not wanted.any():
-                    continue
-                prefix, suffix = _common(forward[left], forward[right]), _common(backward[left], backward[right])
-                wanted &= prefix + suffix >= width - 1
-                wanted &= by_prefix[left, None] | (prefix < width // 2)
-                for side, rows_there, start in zip(found, np.nonzero(wanted), (left.start, right.start)):
-                    side.extend((rows_there + start).tolist())
+                one, two = np.nonzero(to_compare(rows, left, right) & (full[left, None] | full[None, right]))
+                one, two = one + left.start, two + right.start
+                suffix = _common(backward[one], backward[two])
+                near = (_common(forward[one], forward[two]) + suffix >= width - 1) & (width - suffix > start_of_part[one])
+                found[0].extend(one[near].tolist())
+                found[1].extend(two[near].tolist())
             one, two = found[0] + found[1], found[1] + found[0]
             columns = [pa.array([words[at] for at in side], pa.string()) for side in (one, two)]
             yield pa.record_batch([*columns, pa.array(counts[np.array(two, np.int64)])], ["word", "near", "near_n"])
