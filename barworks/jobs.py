@@ -27,6 +27,7 @@ from barworks.operators import (
     history,
     loads,
     marts,
+    peers,
     quality,
 )
 from barworks.plans import forecast, refresh
@@ -148,6 +149,19 @@ def benchmark_relative_return(
     return marts.relative_return(weekly, benchmark)
 
 
+def correlated_peers(
+    spark: SparkSession, base_dir: str, as_of=None, days: int = DEFAULT_DAYS, k: int = 10, min_days: int = 60
+) -> DataFrame:
+    """For each symbol, the ``k`` others whose daily returns moved most like its own in the trailing window.
+
+    Only bars without faults count.
+    """
+    raw = _raw(spark, base_dir)
+    start = F.date_sub(features.date_lit(_as_of(raw, as_of)), days)
+    daily = marts.daily_metrics(cleaning.clean_bars(cleaning.bars_with_faults(raw)))
+    return peers.correlated_peers(daily.where(F.col("date") >= start), k, min_days)
+
+
 # ---------------------------------------------------------------- quality
 
 
