@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions import calendar as cal
 from barworks.operators.features import date_lit
+from barworks.operators.series import in_slices, own_bars, series_window
 
 NEW_YORK = "XNYS"
 
@@ -43,8 +44,8 @@ def coverage_gaps(raw: DataFrame, symbols: DataFrame, exchange: str = NEW_YORK)
         "symbol", "date"
     )
     bars = bars.join(listed, "symbol", "left_semi")
-    nxt = F.lead("date").over(Window.partitionBy("symbol").orderBy("date"))
-    steps = bars.withColumn("_next", nxt).where(F.datediff("_next", "date") > 1)
+    steps = in_slices(bars, before=0, after=1).withColumn("_next", F.lead("date").over(series_window()))
+    steps = own_bars(steps).where(F.datediff("_next", "date") > 1)
     missing = steps.select(
         "symbol",
         F.explode(

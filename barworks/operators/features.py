@@ -2,19 +2,19 @@
 
 The window filter runs before the lags (a bar's lags come from the filtered
 series), and is pushed into the Parquet scan.  Lags are window functions over
-each symbol's series, so the only shuffle is the hash exchange on ``symbol``;
-with a trailing window of ``days`` days a partition holds at most that many
-rows per symbol and date.
+each symbol's series, cut into slices of the calendar; bars are shuffled once,
+by symbol and slice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.expressions import nan_to_null, safe_div
+from barworks.operators.series import in_slices, own_bars, series_window
 from barworks.schemas import FEATURE_COLUMNS, LAG_CLOSE_COLUMNS, RAW_COLUMNS
 
 DEFAULT_DAYS = 365
@@ -25,10 +25,6 @@ def date_lit(value: dt.date | str) -> Column:
     return F.to_date(F.lit(str(value)))
 
 
-def _series() -> Window:
-    return Window.partitionBy("symbol").orderBy(F.col("date").asc_nulls_first())
-
-
 def trailing_history(raw: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFrame:
     """Bars dated on or after ``as_of - days`` (no upper bound), all ten columns."""
     return raw.where(F.col("date") >= F.date_sub(date_lit(as_of), days)).select(*RAW_COLUMNS)
@@ -45,31 +41,20 @@ def history_scan(raw: DataFrame, symbols: list[str], as_of, days: int = DEFAULT_
 
 def one_step_lags(raw: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFrame:
     """Each trailing-window bar with the previous bar's close and volume."""
-    w = _series()
-    bars = trailing_history(raw, as_of, days).withColumn("close", nan_to_null(F.col("close")))
-    return bars.select(
-        "symbol",
-        "date",
-        "close",
-        F.lag("close", 1).over(w).alias("prev_close_1"),
-        "volume",
-        F.lag("volume", 1).over(w).alias("prev_volume_1"),
-    )
+    return _with_lags(trailing_history(raw, as_of, days), lags=1)
 
 
-def _with_lags(bars: DataFrame, lead_close: bool = False) -> DataFrame:
-    w = _series()
-    cols = [
-        "symbol",
-        "date",
-        "close",
-        *[F.lag("close", k).over(w).alias(f"prev_close_{k}") for k in range(1, 6)],
-        "volume",
-        F.lag("volume", 1).over(w).alias("prev_volume_1"),
-    ]
+def _with_lags(bars: DataFrame, lags: int = 5, lead_close: bool = False) -> DataFrame:
+    """Each bar with the ``lags`` previous closes and the previous volume, and the next close if wanted."""
+    w = series_window()
+    previous = {f"prev_close_{k}": F.lag("close", k).over(w) for k in range(1, lags + 1)}
+    found = {**previous, "prev_volume_1": F.lag("volume", 1).over(w)}
     if lead_close:
-        cols.append(F.lead("close", 1).over(w).alias("next_close"))
-    return bars.withColumn("close", nan_to_null(F.col("close"))).select(*cols)
+        found["next_close"] = F.lead("close", 1).over(w)
+    series = bars.select("symbol", "date", nan_to_null(F.col("close")).alias("close"), "volume")
+    series = in_slices(series, before=lags, after=int(lead_close)).withColumns(found)
+    following = [name for name in found if name not in previous]
+    return own_bars(series).select("symbol", "date", "close", *previous, "volume", *following)
 
 
 def lag_matrix(raw: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFrame:

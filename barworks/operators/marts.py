@@ -1,10 +1,9 @@
 """Staging, daily-metrics and weekly-summary layers.
 
-Plan shape: one hash exchange on ``symbol`` feeds the daily window; the
-weekly aggregate groups by ``(week_starting, symbol)``, which that same
-partitioning already satisfies, so raw bars reach weekly summaries with a
-single shuffle.  Each series is one symbol's bars ordered by date, so a
-window partition holds at most one row per trading day of history.
+Plan shape: one hash exchange on symbol and slice of the calendar feeds the
+daily window.  No week crosses a slice, so the weekly aggregate keeps that
+partitioning, and raw bars reach weekly summaries with a single shuffle.  Only
+the few bars that windows reach beyond a slice are shuffled besides.
 """
 
 from __future__ import annotations
@@ -18,15 +17,10 @@ from barworks.functions.expressions import (
     week_start,
     with_nan_as_null,
 )
+from barworks.operators.series import SLICE, in_slices, own_bars, series_window
 from barworks.schemas import DAILY_COLUMNS, PRICE_COLUMNS, STAGING_COLUMNS, WEEKLY_COLUMNS
 
 
-def series_window() -> Window:
-    """One series per symbol (a NULL symbol is a series of its own), oldest
-    first; NULL dates sort first."""
-    return Window.partitionBy("symbol").orderBy(F.col("date").asc_nulls_first())
-
-
 def staging_bars(raw: DataFrame) -> DataFrame:
     """The seven bar columns of the raw table, unchanged (NaN stays NaN)."""
     return raw.select(*STAGING_COLUMNS)
@@ -43,11 +37,16 @@ def daily_metrics(bars: DataFrame) -> DataFrame:
     One row out per row in.  NaN prices count as NULL.  Returns and the moving
     average follow rows, not calendar days, so they cross weekends and gaps.
     """
+    return _sliced_daily_metrics(bars).drop(SLICE)
+
+
+def _sliced_daily_metrics(bars: DataFrame, first_day: str = "sunday") -> DataFrame:
+    """Daily metrics with the slice of the series that each bar lies in."""
     b = with_nan_as_null(bars.select(*STAGING_COLUMNS), PRICE_COLUMNS)
     series = series_window()
     prev_close = F.lag("close").over(series)
-    return b.select(
-        *STAGING_COLUMNS,
+    metrics = in_slices(b, before=4, first_day=first_day).select(
+        "*",
         round_half_away(safe_div(F.col("close") - prev_close, prev_close) * 100).alias(
             "daily_return"
         ),
@@ -60,6 +59,7 @@ def daily_metrics(bars: DataFrame) -> DataFrame:
         F.dayofweek("date").cast("long").alias("day_of_week"),
         day_direction(F.col("open"), F.col("close")).alias("day_direction"),
     )
+    return own_bars(metrics).select(*DAILY_COLUMNS, SLICE)
 
 
 def weekly_summary(
@@ -73,14 +73,16 @@ def weekly_summary(
     job fails rather than pick one.  Newest week first when ``ordered``;
     consumers that regroup the weeks pass ``ordered=False`` to skip the sort.
     """
+    # Bars that come with their slice are grouped where they are.
+    series = ["symbol", SLICE] if SLICE in daily.columns else ["symbol"]
     d = (
         daily.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
         .withColumn("week_starting", week_start(F.col("date"), first_day))
         .withColumn(
-            "_bars_that_day", F.count(F.lit(1)).over(Window.partitionBy("symbol", "date"))
+            "_bars_that_day", F.count(F.lit(1)).over(Window.partitionBy(*series, "date"))
         )
     )
-    weeks = d.groupBy("week_starting", "symbol").agg(
+    weeks = d.groupBy("week_starting", *series).agg(
         F.avg("daily_return").alias("avg_daily_return"),
         F.avg("daily_volatility").alias("avg_daily_volatility"),
         F.max("high").alias("weekly_high"),
@@ -126,7 +128,7 @@ def weekly_from_bars(
     bars: DataFrame, first_day: str = "sunday", ordered: bool = True
 ) -> DataFrame:
     """Weekly summary straight from raw or staging bars."""
-    return weekly_summary(daily_metrics(bars), first_day, ordered)
+    return weekly_summary(_sliced_daily_metrics(bars, first_day), first_day, ordered)
 
 
 def rolling_volatility(daily: DataFrame, n: int = 20) -> DataFrame:
@@ -134,15 +136,15 @@ def rolling_volatility(daily: DataFrame, n: int = 20) -> DataFrame:
 
     A missing return takes a place in the window but is not counted.
     """
-    recent = Window.partitionBy("symbol").orderBy("date").rowsBetween(1 - n, 0)
+    recent = series_window().rowsBetween(1 - n, 0)
     returns = F.count("daily_return").over(recent)
-    return daily.where("symbol IS NOT NULL AND date IS NOT NULL").select(
-        "symbol",
-        "date",
-        "daily_return",
+    dated = daily.where("symbol IS NOT NULL AND date IS NOT NULL").select("symbol", "date", "daily_return")
+    found = in_slices(dated, before=n - 1).select(
+        "*",
         returns.alias("returns"),
         F.when(returns >= 2, F.stddev_samp("daily_return").over(recent)).alias("volatility"),
     )
+    return own_bars(found).drop(SLICE)
 
 
 def relative_return(weekly: DataFrame, benchmark: str | None) -> DataFrame:
@@ -161,7 +163,6 @@ def relative_return(weekly: DataFrame, benchmark: str | None) -> DataFrame:
 
 __all__ = [
     "DAILY_COLUMNS",
-    "series_window",
     "daily_metrics",
     "day_direction",
     "staging_bars",

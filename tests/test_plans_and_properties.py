@@ -21,10 +21,12 @@ def _plan(df, mode: str = "formatted") -> str:
     return out.getvalue()
 
 
-def test_raw_to_weekly_takes_one_hash_shuffle(spark, data_root):
+def test_raw_to_weekly_shuffles_whole_bars_once(spark, data_root):
     weekly = marts.weekly_from_bars(read_table(spark, f"{data_root}/sf0.01", "raw_bars"))
     plan = _plan(weekly)
-    assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 1
+    # One for all bars; two for the four bars at the end of each slice, which are limited before them.
+    assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 3
+    assert "row_number(), 4, Partial" in plan
     assert "Python" not in plan
 
 
@@ -55,7 +57,7 @@ def test_symbols_do_not_affect_each_other(spark, data_root):
 
 def test_merge_conforms_the_feed_once_and_without_sorting_copies(spark, data_root):
     base = f"{data_root}/sf0.01"
-    merged = jobs._merged(spark, base, None)[2]
+    merged = jobs._merged(spark, base, None)
     assert "feed_bars" not in _plan(merged)
     assert "SortAggregate" not in _plan(distinct_vendor_rows(read_table(spark, base, "feed_bars")))
 
