@@ -29,6 +29,7 @@ from barworks.operators import (
     marts,
     peers,
     quality,
+    volatility,
 )
 from barworks.plans import forecast, refresh
 from barworks.plans.by_symbol import refresh_by_symbol
@@ -162,6 +163,23 @@ def correlated_peers(
     return peers.correlated_peers(daily.where(F.col("date") >= start), k, min_days)
 
 
+def volatility_forecast(
+    spark: SparkSession, base_dir: str, cutoff=None, table: str = "mkt_marts.volatility_forecast", root: str | None = None
+) -> DataFrame:
+    """Publish forecasts of every symbol's volatility, for the coming week and for those since ``cutoff``.
+
+    One model learns from all symbols' weeks before ``cutoff`` (default: 364
+    days before the latest week).  Only bars without faults count.
+    """
+    bars = cleaning.clean_bars(cleaning.bars_with_faults(_raw(spark, base_dir)))
+    inputs = cut_lineage(volatility.volatility_inputs(marts.weekly_from_bars(bars, ordered=False)))
+    if cutoff is None:
+        latest = inputs.agg(F.max("week_starting")).first()[0]
+        cutoff = latest and latest - dt.timedelta(7 + 364)  # the latest week is one to come
+    forecasts = volatility.volatility_forecast(inputs, features.date_lit(cutoff) if cutoff else F.lit(None).cast("date"))
+    return spark.read.schema(forecasts.schema).parquet(replace_table(forecasts, table, root))
+
+
 # ---------------------------------------------------------------- quality
 
 
