@@ -7,10 +7,15 @@ partitions), in chunks of runs taken in start order.  After each chunk the
 finished run ids are appended to a progress table; a restarted replay skips
 them and resumes with the next run.  Each target's final table is the
 partition of its last run that loaded rows.
+
+Every chunk reads the landed rows once, so chunks grow with the number of runs
+and there are never more than ``MOST_CHUNKS`` of them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +25,7 @@ from barworks.plans.refresh import Sources
 from barworks.schemas import RAW_BARS, RAW_COLUMNS
 from barworks.sources.feeds import conform_feed, utc_date
 
+MOST_CHUNKS = 8
 REPLAY_COLUMNS = ["target", "run_id", *RAW_COLUMNS]
 TABLES_SCHEMA = T.StructType(
     list(RAW_BARS.fields)
@@ -52,7 +58,11 @@ def chunk_rows(sources: Sources, run_ids: list[int]) -> DataFrame:
 
 
 def replay_runs(sources: Sources, out_root: str, runs_per_chunk: int = 50) -> DataFrame:
-    """Replay all runs; return each target's final table with the run that wrote it."""
+    """Replay all runs; return each target's final table with the run that wrote it.
+
+    A chunk holds ``runs_per_chunk`` runs, or more where that would make over
+    ``MOST_CHUNKS`` chunks.
+    """
     spark = sources.feed.sparkSession
     tables = f"{out_root}/tables"
     progress = f"{out_root}/_progress"
@@ -64,10 +74,12 @@ def replay_runs(sources: Sources, out_root: str, runs_per_chunk: int = 50) -> Da
     ]
     done = _finished_runs(spark, progress)
     pending = [r for r in ordered if r not in done]
-    for i in range(0, len(pending), runs_per_chunk):
-        chunk = pending[i : i + runs_per_chunk]
+    size = max(runs_per_chunk, math.ceil(len(pending) / MOST_CHUNKS))
+    for i in range(0, len(pending), size):
+        chunk = pending[i : i + size]
         (
             chunk_rows(sources, chunk)
+            .hint("rebalance", "target", "run_id")  # a run's rows meet, so its table is few files
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("target", "run_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +153,29 @@ def test_refresh_after_upsert_equals_full_recompute(spark, base, scratch):
     refresh_by_symbol(path, read_table(spark, base, "raw_bars"), marts.daily_metrics)
     refreshed = jobs.refresh_after_upsert(spark, base, daily_path=path)
     assert_same_rows(refreshed, _as_result(marts.daily_metrics(merged).select(*refreshed.columns)))
+
+
+def test_replay_of_many_runs_reads_the_feed_a_few_times(spark, scratch, monkeypatch):
+    from barworks.plans import replay
+    from barworks.plans.refresh import Sources
+    from barworks.schemas import TABLE_SCHEMAS
+
+    def table(name, rows):
+        schema = TABLE_SCHEMAS[name]
+        return spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema)
+
+    at = [dt.datetime(2024, 1, 1 + i, 12) for i in range(20)]
+    ids = range(20)
+    s = Sources(
+        table("load_runs", [{"run_id": i, "started_at": at[i], "symbols_requested": "A", "target": f"t{i % 2}"} for i in ids]),
+        table("deliveries", [{"delivery_id": i, "run_id": i, "symbol": "A", "delivered_at": at[i], "status": "ok"} for i in ids]),
+        table("feed_bars", [{"delivery_id": i, "row_num": 0, "symbol": "A", "bar_ts": at[i], "close": float(i)} for i in ids]),
+        table("symbols", [{"symbol": "A", "tz": "UTC"}]),
+    )
+    passes = []
+    rows_of = replay.chunk_rows
+    monkeypatch.setattr(replay, "chunk_rows", lambda sources, runs: passes.append(runs) or rows_of(sources, runs))
+    final = replay.replay_runs(s, f"{scratch}/replay-many", runs_per_chunk=1)
+    assert sorted((r["target"], r["run_id"], r["close"]) for r in final.collect()) == [("t0", 18, 18.0), ("t1", 19, 19.0)]
+    assert [run for runs in passes for run in runs] == list(ids)
+    assert len(passes) <= replay.MOST_CHUNKS
