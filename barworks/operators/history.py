@@ -63,10 +63,18 @@ def delivery_corrections(versions: DataFrame) -> DataFrame:
 
     A version is (open, high, low, close, volume) with NULL equal to NULL;
     adj_close is ignored because back-adjustment changes it by design.
+
+    Distinct counts hold every delivery of a bar in memory, so they are taken
+    only for bars of which some value differs; ranges tell which these are.
     """
+    ranges = [f(c).alias(f"{name}_{c}") for c in VERSION_VALUES for name, f in (("least", F.min), ("most", F.max), ("filled", F.count))]
+    differs = [f"least_{c} <> most_{c} OR filled_{c} BETWEEN 1 AND copies - 1" for c in VERSION_VALUES]
+    bars = versions.groupBy("symbol", "date").agg(F.count("*").alias("copies"), *ranges)
+    changed = bars.where(" OR ".join(differs)).select("symbol", "date")
     version = F.struct(*[F.col(c) for c in VERSION_VALUES])
     return (
-        versions.groupBy("symbol", "date")
+        versions.join(changed, ["symbol", "date"], "left_semi")
+        .groupBy("symbol", "date")
         .agg(
             F.count_distinct("delivery_id").alias("deliveries"),
             F.count_distinct(version).alias("versions"),

@@ -65,3 +65,25 @@ def test_walk_forward_learns_from_the_year_before(spark):
     changed = [(*row[:5], 50.0, *row[6:]) if row[1] > dt.date(2022, 1, 1) else row for row in rows]
     again = forest.walk_forward_test(features.next_close_features(bars(spark, changed)), n_trees=10).where("year = 2021").first()
     assert np.isclose(again.mae, found[2021].mae)
+
+
+def test_corrections_tell_missing_values_from_others(spark):
+    from barworks.operators import history
+
+    bars = {
+        "A": [(1, 5.0, 10), (2, 5.0, 10), (2, 5.0, 10)],  # never changed, one file landed twice
+        "B": [(1, 5.0, 10), (2, None, 10)],
+        "C": [(1, None, None), (2, None, None)],
+        "D": [(1, 5.0, 10), (2, 5.0, 11), (3, 5.0, 11)],
+        "E": [(1, 0.0, 10), (2, -0.0, 10)],
+    }
+    rows = [(s, "2024-01-02", d, f"2024-01-0{d} 12:00:00", 1.0, close, v) for s, values in bars.items() for d, close, v in values]
+    versions = spark.createDataFrame(rows, "symbol string, date string, delivery_id long, delivered_at string, open double, close double, volume long")
+    versions = versions.selectExpr("*", "open AS high", "open AS low", "CAST(delivery_id AS double) AS adj_close")
+    found = history.delivery_corrections(versions)
+    assert {r["symbol"]: (r["deliveries"], r["versions"], r["last_delivered_at"][:10]) for r in found.collect()} == {
+        "B": (2, 2, "2024-01-02"),
+        "D": (3, 2, "2024-01-03"),
+    }
+    # Distinct counts hold every delivery of a bar, so unchanged bars are left out before them.
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
