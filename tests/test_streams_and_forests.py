@@ -179,3 +179,14 @@ def test_replay_of_many_runs_reads_the_feed_a_few_times(spark, scratch, monkeypa
     assert sorted((r["target"], r["run_id"], r["close"]) for r in final.collect()) == [("t0", 18, 18.0), ("t1", 19, 19.0)]
     assert [run for runs in passes for run in runs] == list(ids)
     assert len(passes) <= replay.MOST_CHUNKS
+
+
+def test_forest_sorts_each_feature_once(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(80, 3))
+    sorts = []
+    argsort = np.argsort
+    monkeypatch.setattr(forest.np, "argsort", lambda *args, **named: sorts.append(1) or argsort(*args, **named))
+    model = forest.fit_forest(x, x[:, 0] + x[:, 1], 5, 6)
+    assert model["value"].size > 100
+    assert len(sorts) <= x.shape[1]
