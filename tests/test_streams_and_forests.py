@@ -190,3 +190,13 @@ def test_forest_sorts_each_feature_once(monkeypatch):
     model = forest.fit_forest(x, x[:, 0] + x[:, 1], 5, 6)
     assert model["value"].size > 100
     assert len(sorts) <= x.shape[1]
+
+
+def test_forest_splits_between_different_values_only():
+    x = np.array([[0, 1, 1, 1, 2, 2], [5, 4, 3, 2, 1, 0]], dtype=float).T
+    y = np.array([0, 1, 2, 3, 9, 9], dtype=float)
+    steps = forest.fit_forest(x[:, :1], y, 20, 3)
+    assert set(steps["threshold"][steps["feature"] == 0]) <= {0.5, 1.0, 1.5}
+    # Rows of the same value share their leaf, whatever their labels.
+    assert np.unique(forest.predict_forest(steps, x[1:4, :1])).size == 1
+    assert forest.predict_forest(forest.fit_forest(x, y, 20, 3), x).max() <= 9
