@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 
 import numpy as np
 import pytest
@@ -200,3 +201,14 @@ def test_forest_splits_between_different_values_only():
     # Rows of the same value share their leaf, whatever their labels.
     assert np.unique(forest.predict_forest(steps, x[1:4, :1])).size == 1
     assert forest.predict_forest(forest.fit_forest(x, y, 20, 3), x).max() <= 9
+
+
+def test_stored_forest_is_smaller_than_its_arrays_and_predicts_the_same():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(200, 4))
+    model = forest.fit_forest(x, x[:, 0] - x[:, 3], 20, 9)
+    plain = io.BytesIO()
+    np.savez_compressed(plain, **model)
+    stored = forest.model_to_bytes(model)
+    assert len(stored) < 0.9 * plain.tell()
+    assert np.array_equal(forest.predict_forest(forest.model_from_bytes(stored), x), forest.predict_forest(model, x))
