@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from barworks.functions.expressions import with_nan_as_null
 from barworks.schemas import PRICE_COLUMNS, STAGING_COLUMNS
-from barworks.session import cut_lineage
+from barworks.session import checkpoint_dir
+from barworks.sources.sinks import write_version
 
 INDEX = "symbol string, fingerprint string, generation int"
 
@@ -49,6 +50,12 @@ def _latest_index(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
     return newest, found.where((F.col("written") == newest) & F.col("fingerprint").isNotNull()).drop("written")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` in the shared checkpoint folder and read it from there, so that Spark knows its size."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_version(df, name, checkpoint_dir(spark)))
+
+
 def refresh_by_symbol(path: str, bars: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Bring the result stored under ``path`` up to date with ``bars`` and return it.
 
@@ -60,19 +67,26 @@ def refresh_by_symbol(path: str, bars: DataFrame, compute: Callable[[DataFrame],
     number, index = _latest_index(spark, path)
     index = index.withColumnRenamed("symbol", "stored_symbol").withColumnRenamed("fingerprint", "stored_fingerprint")
     known = F.col("symbol").eqNullSafe(F.col("stored_symbol")) & (F.col("fingerprint") == F.col("stored_fingerprint"))
-    state = cut_lineage(fingerprints(bars).join(index, known, "left").select("symbol", "fingerprint", "generation"))
-    changed = state.where("generation IS NULL").select(F.col("symbol").alias("changed_symbol"))
-    count = changed.count()
-    if count or state.count() != index.count():
+    state = _stored(fingerprints(bars).join(index, known, "left").select("symbol", "fingerprint", "generation"), "symbol_state")
+    unchanged = {row["generation"]: row["count"] for row in state.groupBy("generation").count().collect()}
+    changed = unchanged.pop(None, 0)
+    if changed or sum(unchanged.values()) != index.count():
         number += 1
-        rows = compute(bars.join(changed, F.col("symbol").eqNullSafe(F.col("changed_symbol")), "left_semi"))
-        rows.write.mode("overwrite").parquet(f"{path}/rows/generation={number}")
+        if unchanged:  # otherwise all bars are needed
+            symbols = state.where("generation IS NULL").select(F.col("symbol").alias("changed_symbol"))
+            bars = bars.join(symbols, F.col("symbol").eqNullSafe(F.col("changed_symbol")), "left_semi")
+        compute(bars).write.mode("overwrite").parquet(f"{path}/rows/generation={number}")
         state = state.fillna(number, "generation")
         # The row without a fingerprint makes an index without symbols count, too.
         mark = spark.createDataFrame([(None, None, number)], INDEX)
         state.unionByName(mark).write.mode("overwrite").parquet(f"{path}/index/written={number}")
-    schema = compute(bars.limit(0)).schema
-    stored = spark.read.schema(f"{schema.toDDL()}, generation int").parquet(f"{path}/rows") if number else compute(bars.limit(0)).withColumn("generation", F.lit(0))
-    current = state.select(F.col("symbol").alias("current_symbol"), F.col("generation").alias("current_generation"))
-    same = F.col("symbol").eqNullSafe(F.col("current_symbol")) & (F.col("generation") == F.col("current_generation"))
-    return stored.join(current, same, "left_semi").select(*schema.names)
+    empty = compute(bars.limit(0))
+    if not changed and not unchanged:
+        return empty
+    stored = spark.read.schema(f"{empty.schema.toDDL()}, generation int").parquet(f"{path}/rows")
+    stored = stored.where(F.col("generation").isin([*unchanged, number] if changed else [*unchanged]))
+    if unchanged:  # otherwise the newest generation holds the rows of all symbols, and no others
+        current = state.select(F.col("symbol").alias("current_symbol"), F.col("generation").alias("current_generation"))
+        same = F.col("symbol").eqNullSafe(F.col("current_symbol")) & (F.col("generation") == F.col("current_generation"))
+        stored = stored.join(current, same, "left_semi")
+    return stored.select(*empty.columns)

@@ -72,6 +72,18 @@ def test_refresh_keeps_bars_without_a_symbol(spark, scratch):
         assert rows_of(got) == rows_of(marts.daily_metrics(rows))
 
 
+def test_refresh_looks_up_symbols_without_moving_stored_rows(spark, scratch):
+    path = f"{scratch}/refresh-plan"
+    start = bars(spark, [*GOLDEN, (None, DAY, 1, 2, 1, 2, 5), (None, DAY, 1, 2, 1, 2, 5)])
+    corrected = start.withColumn("volume", F.expr("CASE WHEN symbol IS NULL THEN 6 ELSE volume END").cast("long"))
+    for rows, joins in ((start, 0), (corrected, 1), (corrected, 1), (start.where("symbol IS NULL"), 0)):
+        got = refresh_by_symbol(path, rows, marts.daily_metrics)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") == joins
+        assert "Exchange hashpartitioning" not in plan
+        assert rows_of(got) == rows_of(marts.daily_metrics(rows))
+
+
 def test_weekly_refresh_after_withdrawn_deliveries(spark, base, scratch):
     folder = f"{scratch}/withdrawn"
     for name in ("raw_bars", "symbols", "deliveries"):
