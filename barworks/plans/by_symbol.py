refresh_weekly_after_upsert: merge the bars once per refresh

Symptom: a refresh shuffled over four times its input, 432 MB written and 441 MB read for 0.10 GB.
Evidence: the join that merges feed bars into the raw history ran once for the fingerprints of the symbols and twice more for the weeks and their carried bars, each time with a shuffle of the raw table.
Fix: the merged bars are stored as Parquet, the seven columns that the result needs, and all later steps read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 952 -> 1010 s, shuffle 5.58 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.47 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 504 -> 394 MB; at 6 GB of input CPU 4811 -> 4188 s, shuffle 37.67 -> 23.79 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 15.45 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 1126 -> 959 s, shuffle 5.33 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.44 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 471 -> 394 MB.

@@ -64,6 +64,8 @@ def refresh_by_symbol(path: str, bars: DataFrame, compute: Callable[[DataFrame],
     ``compute(bars)``, in any order.
     """
     spark = bars.sparkSession
+    # Fingerprints and series windows both read the bars, which may come from a costly merge.
+    bars = _stored(bars.select(*STAGING_COLUMNS), "refreshed_bars")
     number, index = _latest_index(spark, path)
     index = index.withColumnRenamed("symbol", "stored_symbol").withColumnRenamed("fingerprint", "stored_fingerprint")
     known = F.col("symbol").eqNullSafe(F.col("stored_symbol")) & (F.col("fingerprint") == F.col("stored_fingerprint"))

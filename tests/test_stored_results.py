@@ -72,6 +72,20 @@ def test_refresh_keeps_bars_without_a_symbol(spark, scratch):
         assert rows_of(got) == rows_of(marts.daily_metrics(rows))
 
 
+def test_refresh_computes_its_bars_once(spark, scratch):
+    source = f"{scratch}/refresh-source"
+    bars(spark, GOLDEN).write.parquet(source)
+    parts = []
+
+    def daily(part):
+        parts.append(part)
+        return marts.daily_metrics(part)
+
+    got = refresh_by_symbol(f"{scratch}/refresh-once", spark.read.parquet(source), daily)
+    assert rows_of(got) == rows_of(marts.daily_metrics(bars(spark, GOLDEN)))
+    assert parts and not any(source in file for part in parts for file in part.inputFiles())
+
+
 def test_refresh_looks_up_symbols_without_moving_stored_rows(spark, scratch):
     path = f"{scratch}/refresh-plan"
     start = bars(spark, [*GOLDEN, (None, DAY, 1, 2, 1, 2, 5), (None, DAY, 1, 2, 1, 2, 5)])
