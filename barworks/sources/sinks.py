@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _split_name(name: str) -> tuple[str | None, str]:
@@ -43,15 +44,19 @@ def new_version_folder(
     return f"{table_root(spark, name, root)}/v={version or uuid.uuid4().hex}"
 
 
-def point_table(spark: SparkSession, name: str, folder: str) -> None:
-    """Switch catalog table ``name`` to the data in ``folder`` (one metadata change)."""
+def point_table(spark: SparkSession, name: str, folder: str, schema: StructType | None = None) -> None:
+    """Switch catalog table ``name`` to the data in ``folder`` (one metadata change).
+
+    A new table gets the columns of ``schema``, by default all that the files hold.
+    """
     ensure_database(spark, name)
     quoted = _quote(name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{folder}'")
         spark.sql(f"REFRESH TABLE {quoted}")
     else:
-        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{folder}'")
+        columns = f"({schema.toDDL()})" if schema else ""
+        spark.sql(f"CREATE TABLE {quoted} {columns} USING parquet LOCATION '{folder}'")
 
 
 def replace_table(
@@ -86,9 +91,11 @@ def write_version(df: DataFrame, name: str, root: str | None = None) -> str:
     return folder
 
 
-def switch_tables(spark: SparkSession, folders: dict[str, str]) -> None:
+def switch_tables(spark: SparkSession, folders: dict[str, str], schemas: dict[str, StructType] | None = None) -> None:
     """Point several tables at new version folders, all or none of them.
 
+    ``schemas`` names the columns of tables whose files hold others besides.
+
     Should one switch fail, the tables already switched go back to what they
     were before.
     """
@@ -97,7 +104,7 @@ def switch_tables(spark: SparkSession, folders: dict[str, str]) -> None:
         for name, folder in folders.items():
             exists = spark.catalog.tableExists(name)
             before[name] = table_location(spark, name) if exists else None
-            point_table(spark, name, folder)
+            point_table(spark, name, folder, (schemas or {}).get(name))
     except Exception:
         for name, folder in before.items():
             if folder is not None:

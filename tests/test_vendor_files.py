@@ -17,6 +17,36 @@ TEXTS = [
 ]
 
 
+def write_tables(spark, folder, count):
+    tables = {
+        "symbols": [{"symbol": "AAA", "tz": "America/New_York"}],
+        "deliveries": [{"delivery_id": i, "symbol": "AAA"} for i in range(count)],
+        "feed_bars": [],
+        "load_runs": [],
+    }
+    for name, rows in tables.items():
+        schema = TABLE_SCHEMAS[name]
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_bars_table_shares_the_files_of_the_lines(spark, tmp_path):
+    write_tables(spark, tmp_path, 4)
+    # Intact files only, then damaged ones besides, the second load switching the tables of the first.
+    for texts in ([TEXTS[0]], TEXTS):
+        landed = tmp_path / f"files-{len(texts)}"
+        for i, text in enumerate(texts):
+            (landed / f"delivery_id={i}").mkdir(parents=True)
+            (landed / f"delivery_id={i}/part-0.txt").write_bytes(text.encode())
+        lines = jobs.load_vendor_files(spark, str(tmp_path), str(landed), "shared.bars", "shared.damaged", root=f"{tmp_path}/tables")
+        table = spark.table("shared.bars")
+        assert lines.columns == ["delivery_id", "date", "symbol", "open", "high", "low", "close", "adj_close", "volume", "damaged"]
+        assert table.schema == lines.drop("damaged").schema
+        assert set(table.inputFiles()) <= set(lines.inputFiles())
+        assert sorted(map(str, table.collect())) == sorted(map(str, lines.where("NOT damaged").drop("damaged").collect()))
+        assert spark.table("shared.damaged").count() == lines.where("damaged").count() == (len(texts) > 1) * 2
+        assert spark.table("shared.damaged").columns == ["delivery_id", "symbol", "text"]
+
+
 def test_many_small_files_load_in_few_tasks(spark, tmp_path):
     count = 200
     for i in range(count):
@@ -27,15 +57,7 @@ def test_many_small_files_load_in_few_tasks(spark, tmp_path):
             (folder / "part-0.txt.gz").write_bytes(gzip.compress(text))
         else:
             (folder / "part-0.txt").write_bytes(text)
-    tables = {
-        "symbols": [{"symbol": "AAA", "tz": "America/New_York"}],
-        "deliveries": [{"delivery_id": i, "symbol": "AAA"} for i in range(count)],
-        "feed_bars": [],
-        "load_runs": [],
-    }
-    for name, rows in tables.items():
-        schema = TABLE_SCHEMAS[name]
-        spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    write_tables(spark, tmp_path, count)
 
     context = spark.sparkContext
     context.setJobGroup("small-files", "load small files")
